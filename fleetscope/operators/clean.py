@@ -78,8 +78,13 @@ def filtered_reports(raw: DataFrame, profile: Profile = DEFAULT_PROFILE, metro_o
     return repair_values(df, profile)
 
 
+# Copies equal in the survivor order are identical in the clean columns; the earlier file wins so that reports
+# showing raw values (quarantine) are deterministic too.
+TIE_BREAK = ("source", "file_id", "timestamp_text")
+
+
 def survivor_order() -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER]
+    return [F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER + TIE_BREAK]
 
 
 def with_layout(df: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -89,13 +94,18 @@ def with_layout(df: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     ).repartition("_v", "_bucket")
 
 
-def deduplicate(df: DataFrame) -> DataFrame:
-    """One row per ping key: the first by repaired speed, heading, light, engine and fix, ascending, NULLs last.
+def with_duplicate_rank(df: DataFrame, *extra_partition: str) -> DataFrame:
+    """Add ``_dup_rank``: 1 for the row that survives deduplication of its ping key, 2, 3, ... for the copies.
 
     Expects :func:`with_layout`; the window clusters on a superset of the layout columns and needs no new exchange.
     """
-    w = Window.partitionBy("_v", "_bucket", *TRAJECTORY_ORDER).orderBy(*survivor_order())
-    return df.withColumn("_dup_rank", F.row_number().over(w)).where(F.col("_dup_rank") == 1).drop("_dup_rank")
+    w = Window.partitionBy(*extra_partition, "_v", "_bucket", *TRAJECTORY_ORDER).orderBy(*survivor_order())
+    return df.withColumn("_dup_rank", F.row_number().over(w))
+
+
+def deduplicate(df: DataFrame) -> DataFrame:
+    """One row per ping key: the first by repaired speed, heading, light, engine and fix, ascending, NULLs last."""
+    return with_duplicate_rank(df).where(F.col("_dup_rank") == 1).drop("_dup_rank")
 
 
 def with_local_date(df: DataFrame) -> DataFrame:

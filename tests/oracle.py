@@ -28,8 +28,11 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
-    if hasattr(v, "isoformat"):
-        return pd.Timestamp(v).isoformat() if not isinstance(v, str) else v
+    if hasattr(v, "isoformat") and not isinstance(v, str):
+        t = pd.Timestamp(v)
+        if t.tzinfo is not None:
+            t = t.tz_convert("UTC").tz_localize(None)
+        return t.isoformat()
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
