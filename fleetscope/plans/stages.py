@@ -1,7 +1,9 @@
 """Batch jobs for the cleaning and feature stages of the processed ping table.
 
 Every job takes a Spark session and the folder holding the raw tables (``pings``, ``pings_fw2``, ``ping_files``) and
-returns a DataFrame; nothing runs until the caller acts on it, except where a job must write a table.
+returns a DataFrame. Jobs whose plan forks over the trajectory (a window plus a boundary summary) first checkpoint the
+deduplicated metro pings, laid out by (vehicle, slice): that one job scans and shuffles the raw rows, and every branch
+after it reads the checkpoint in place.
 """
 
 from __future__ import annotations
@@ -15,14 +17,14 @@ from fleetscope.operators import daily as D
 from fleetscope.operators import features as X
 from fleetscope.profile import DEFAULT_PROFILE, Profile
 from fleetscope.sources.feeds import raw_reports
-from fleetscope.sources.storage import materialize
+from fleetscope.sources.storage import checkpointed, materialize
 
 KEY = list(C.PING_KEY)
 
 
 def metro(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Metro pings with calendar and vehicle state, plus the layout columns the trajectory operators need."""
-    frame = C.metro_frame(raw_reports(spark, path), profile)
+    """Checkpointed metro pings with calendar and vehicle state and the layout columns of the trajectory operators."""
+    frame = checkpointed(spark, C.metro_frame(raw_reports(spark, path), profile))
     return frame.transform(X.add_calendar).transform(X.add_vehicle_state, profile)
 
 
@@ -31,14 +33,21 @@ def steps(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE, ke
     return metro(spark, path, profile).transform(X.add_steps, profile, keep_previous)
 
 
-def enriched(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE, keep_previous: bool = False) -> DataFrame:
-    """Metro pings with every per-ping feature."""
-    return (
+def enriched(
+    spark: SparkSession,
+    path: str,
+    profile: Profile = DEFAULT_PROFILE,
+    keep_previous: bool = False,
+    checkpoint: bool = False,
+) -> DataFrame:
+    """Metro pings with every per-ping feature; ``checkpoint`` stores them for jobs that read them several times."""
+    out = (
         steps(spark, path, profile, keep_previous)
         .transform(X.add_centres, profile)
         .transform(X.add_grid, profile)
         .transform(X.add_hubs, profile)
     )
+    return checkpointed(spark, out) if checkpoint else out
 
 
 def clean_pings(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -71,7 +80,8 @@ def grid_cells(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFIL
 
 
 def hub_features(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    frame = metro(spark, path, profile).transform(X.add_hubs, profile)
+    frame = C.metro_frame(raw_reports(spark, path), profile).transform(X.add_calendar)
+    frame = frame.transform(X.add_vehicle_state, profile).transform(X.add_hubs, profile)
     return frame.select(*KEY, *X.hub_columns(profile))
 
 

@@ -47,3 +47,15 @@ def materialize(spark: SparkSession, df: DataFrame, job: str, partition_by: tupl
     path = run_dir(spark, job)
     write_table(df, path, partition_by)
     return spark.read.parquet(path)
+
+
+def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` in the shared folder; runs the plan once.
+
+    The result keeps the physical partitioning and ordering of ``df``, so a frame laid out by (vehicle, slice) can
+    feed several window and aggregate branches without being scanned or shuffled again, and a lost executor never
+    forces a recomputation from the raw files.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/fleetscope/checkpoints")
+    return df.checkpoint(eager=True)
