@@ -8,7 +8,7 @@ file or folder, which adaptive execution broadcasts when it is small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.timeparse import (
@@ -370,3 +370,40 @@ def dual_feed_overlap(spark: SparkSession, path: str, profile: Profile = DEFAULT
         F.max(F.when(F.col("in_first"), F.col("timestamp"))).alias("last_pings"),
     )
     return per_vehicle.where((F.col("keys_pings") > 0) & (F.col("keys_fw2") > 0)).drop("_v")
+
+
+def _survivor_key() -> Column:
+    """The survivor order as one comparable value: smaller is better, NULLs after values."""
+    parts = []
+    for c in C.SURVIVOR_ORDER:
+        parts += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
+    return F.struct(*parts)
+
+
+def folder_merge_report(raw: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """What merging each valid folder, in name order, into the clean table does: rows in, new keys, replaced rows.
+
+    Computed in one pass instead of replaying the folders: rows are grouped per (ping key, folder) to the batch's
+    surviving row, then a window over each key, ordered by folder, compares it with the best row of earlier folders.
+    The window groups hold one key's copies, so no group grows with the data.
+    """
+    rows = C.filtered_reports(raw, profile).withColumn("_order", _survivor_key())
+    key = [vehicle_key(F.col("vehicle_id")).alias("_v"), "timestamp", "lat", "lon"]
+    per_batch = (
+        rows.repartition(vehicle_key(F.col("vehicle_id")), "timestamp", "lat", "lon")
+        .groupBy(*key, F.col("date").alias("folder"))
+        .agg(F.min("_order").alias("_best"))
+    )
+    earlier = Window.partitionBy("_v", "timestamp", "lat", "lon").orderBy("folder").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    marked = per_batch.withColumn("_prior", F.min("_best").over(earlier))
+    return marked.groupBy("folder").agg(
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count_if(F.col("_prior").isNull()).alias("new_keys"),
+        F.count_if(F.col("_prior").isNotNull() & (F.col("_best") < F.col("_prior"))).alias("replaced"),
+    )
+
+
+def upsert_late_pings(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    return folder_merge_report(raw_reports(spark, path), profile)

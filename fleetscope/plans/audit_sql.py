@@ -275,3 +275,21 @@ INCREMENTAL_MONTH_REFRESH_SQL = (
 FROM feat2 WHERE date_only >= DATE '2024-04-01' AND date_only < DATE '2024-05-01'
 GROUP BY vehicle_id, date_only"""
 )
+
+UPSERT_LATE_PINGS_SQL = (
+    "WITH"
+    + RAW_REPORTS_CTE
+    + """, per_batch AS (
+  SELECT vehicle_id, timestamp, lat, lon, date AS folder,
+         MIN({'s': speed, 'h': heading, 'lm': for_hire_light IS NULL, 'l': for_hire_light,
+              'em': engine_acc IS NULL, 'e': engine_acc, 'gm': gpsvalid IS NULL, 'g': gpsvalid}) AS best
+  FROM filtered GROUP BY ALL
+), marked AS (
+  SELECT *, MIN(best) OVER (PARTITION BY vehicle_id, timestamp, lat, lon ORDER BY folder
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM per_batch
+)
+SELECT folder, COUNT(*) AS rows_in, COUNT(*) FILTER (WHERE prior IS NULL) AS new_keys,
+       COUNT(*) FILTER (WHERE prior IS NOT NULL AND best < prior) AS replaced
+FROM marked GROUP BY folder"""
+)
