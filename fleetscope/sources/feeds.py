@@ -67,7 +67,8 @@ def standardize_feed(df: DataFrame, source: str) -> DataFrame:
     """Align one feed by column name onto the standard raw shape.
 
     Output: source, file_id, date, vehicle_id, timestamp_text, epoch_s (UTC epoch seconds or NULL), lat, lon, speed,
-    heading, for_hire_light, engine_acc, gpsvalid, all other columns dropped. A missing core column is NULL.
+    heading, for_hire_light, engine_acc, gpsvalid (and file_path when the feed has it), all other columns dropped.
+    A missing core column is NULL.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
 
@@ -92,6 +93,7 @@ def standardize_feed(df: DataFrame, source: str) -> DataFrame:
         text.alias("timestamp_text"),
         epoch.alias("epoch_s"),
         *[col_or_null(c).alias(c) for c in CORE_COLUMNS if c not in ("vehicle_id", "timestamp")],
+        *([F.col("file_path")] if "file_path" in fields else []),
     )
 
 
