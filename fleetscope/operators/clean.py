@@ -118,9 +118,15 @@ def clean_frame(raw: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame
     return deduplicate(with_layout(filtered_reports(raw, profile), profile))
 
 
-def metro_frame(raw: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Metro pings with the layout columns kept, ready for the trajectory operators."""
-    return with_local_date(deduplicate(with_layout(filtered_reports(raw, profile, metro_only=True), profile)))
+def metro_frame(raw: DataFrame, profile: Profile = DEFAULT_PROFILE, where: Column | None = None) -> DataFrame:
+    """Metro pings with the layout columns kept, ready for the trajectory operators.
+
+    ``where`` is an extra row filter (for example a local-time range) applied before the shuffle.
+    """
+    rows = filtered_reports(raw, profile, metro_only=True)
+    if where is not None:
+        rows = rows.where(where)
+    return with_local_date(deduplicate(with_layout(rows, profile)))
 
 
 def clean_pings(raw: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

@@ -51,8 +51,14 @@ def enriched(
 
 
 def clean_pings(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Both feeds cleaned and deduplicated; the table is written to the shared store and read back."""
-    return materialize(spark, C.clean_pings(raw_reports(spark, path), profile), "clean_pings")
+    """Both feeds cleaned and deduplicated; the table is written to the shared store and read back.
+
+    Raises ValueError when no row survives the folder and time rules, which means no usable folder was loaded.
+    """
+    table = materialize(spark, C.clean_pings(raw_reports(spark, path), profile), "clean_pings")
+    if table.limit(1).count() == 0:
+        raise ValueError(f"no clean ping could be loaded from {path}")
+    return table
 
 
 def metro_pings(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
