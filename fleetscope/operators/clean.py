@@ -87,11 +87,29 @@ def survivor_order() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER + TIE_BREAK]
 
 
+def hot_vehicles(df: DataFrame, share: float) -> DataFrame:
+    """Vehicle keys holding more than ``share`` of the rows of ``df``: at most 1/share of them, whatever the data size.
+
+    One partial aggregate over the vehicle key and one scalar (the row total) returned to the driver.
+    """
+    counts = df.groupBy("_v").agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    return counts.where(F.col("_n") > share * total).select("_v", F.lit(True).alias("_hot"))
+
+
 def with_layout(df: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Add the vehicle key and time slice and hash-partition on them (the one large exchange of a pipeline)."""
-    return df.withColumns(
-        {"_v": vehicle_key(F.col("vehicle_id")), "_bucket": F.floor(F.col("local_s") / profile.bucket_seconds)}
-    ).repartition("_v", "_bucket")
+    """Add the vehicle key and time slice and hash-partition on them (the one large exchange of a pipeline).
+
+    Hot vehicles get the finer slice; their list has a proven bound (1 / hot_share rows), so it is broadcast.
+    """
+    df = df.withColumn("_v", vehicle_key(F.col("vehicle_id")))
+    size = F.lit(profile.bucket_seconds)
+    if profile.hot_bucket_seconds != profile.bucket_seconds:
+        hot = hot_vehicles(df, profile.hot_share)
+        df = df.join(F.broadcast(hot), "_v", "left")
+        size = F.when(F.col("_hot"), F.lit(profile.hot_bucket_seconds)).otherwise(size)
+    df = df.withColumn("_bucket", F.floor(F.col("local_s") / size))
+    return df.drop("_hot").repartition("_v", "_bucket") if "_hot" in df.columns else df.repartition("_v", "_bucket")
 
 
 def with_duplicate_rank(df: DataFrame, *extra_partition: str) -> DataFrame:

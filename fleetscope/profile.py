@@ -65,8 +65,9 @@ class Profile:
 
     ``bucket_seconds`` is the time slice used to split a vehicle's trajectory across tasks: window functions run per
     (vehicle, slice) and the boundary between consecutive slices is stitched with a small summary table. It must divide
-    a day so that a slice never straddles local midnight; it trades task size for a hot vehicle id against the size of
-    the boundary table.
+    a day so that a slice never straddles local midnight. A vehicle id holding more than ``hot_share`` of all rows
+    (an id shared by many devices) is sliced by ``hot_bucket_seconds`` instead, so its windows spread over many more
+    tasks while ordinary vehicles keep small boundary tables.
     """
 
     utc_offset_hours: int = 7
@@ -90,11 +91,16 @@ class Profile:
     airport_fare_radius_km: float = 1.0
     cells_per_degree: int = 100
     bucket_seconds: int = 3600
+    hot_share: float = 0.01
+    hot_bucket_seconds: int = 300
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def __post_init__(self) -> None:
-        if self.bucket_seconds <= 0 or 86400 % self.bucket_seconds:
-            raise ValueError("bucket_seconds must be a positive divisor of 86400")
+        for size in (self.bucket_seconds, self.hot_bucket_seconds):
+            if size <= 0 or 86400 % size:
+                raise ValueError("slice sizes must be positive divisors of 86400")
+        if not 0 < self.hot_share <= 1:
+            raise ValueError("hot_share must be in (0, 1]")
 
     @property
     def offset_seconds(self) -> int:
