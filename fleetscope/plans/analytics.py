@@ -15,7 +15,7 @@ from fleetscope.functions.geo import flag, great_circle_km, grid_cell_id, grid_s
 from fleetscope.functions.timeparse import epoch_to_ntz
 from fleetscope.operators.clean import vehicle_key
 from fleetscope.operators.daily import ratio
-from fleetscope.plans.stages import enriched
+from fleetscope.plans.stages import enriched, located
 from fleetscope.profile import DEFAULT_PROFILE, Profile
 
 
@@ -47,7 +47,7 @@ def fleet_daily_kpis(spark: SparkSession, path: str, profile: Profile = DEFAULT_
 
 def hourly_utilization_profile(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Weekly profile: reports, hired and searching shares, mean speed and vehicles per weekday and local hour."""
-    pings = enriched(spark, path, profile)
+    pings = located(spark, path, profile)
     return pings.groupBy("day_of_week", "hour").agg(
         F.count(F.lit(1)).alias("pings"),
         F.sum("is_hired").cast("bigint").alias("hired_pings"),
@@ -60,7 +60,7 @@ def hourly_utilization_profile(spark: SparkSession, path: str, profile: Profile
 
 def grid_cell_activity(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Activity map: reports, vehicles, state counts, mean speed and first/last report per grid cell."""
-    pings = enriched(spark, path, profile)
+    pings = located(spark, path, profile)
     return pings.groupBy("grid_cell", "lat_grid", "lon_grid").agg(
         F.count(F.lit(1)).alias("pings"),
         distinct_vehicles_col(),
@@ -74,7 +74,7 @@ def grid_cell_activity(spark: SparkSession, path: str, profile: Profile = DEFAUL
 
 
 def _moving(spark: SparkSession, path: str, profile: Profile) -> DataFrame:
-    return enriched(spark, path, profile).where(F.col("is_moving") == 1)
+    return located(spark, path, profile).where(F.col("is_moving") == 1)
 
 
 def area_speed_profile(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -128,7 +128,7 @@ def province_daily_summary(spark: SparkSession, path: str, profile: Profile = DE
 
 def province_area_rollup(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Reports and vehicles by province and ring, with province subtotals and a grand total (ROLLUP)."""
-    pings = enriched(spark, path, profile)
+    pings = located(spark, path, profile)
     rolled = pings.rollup("nearest_province", "area_type").agg(
         F.count(F.lit(1)).alias("pings"),
         distinct_vehicles_col(),
@@ -139,7 +139,7 @@ def province_area_rollup(spark: SparkSession, path: str, profile: Profile = DEFA
 
 def tourist_activity_by_cell(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Cells with tourist-proxy or airport-fare reports: those counts, their vehicles and near-hub reports."""
-    pings = enriched(spark, path, profile)
+    pings = located(spark, path, profile)
     flagged = (F.col("is_tourist_activity_proxy") == 1) | (F.col("is_airport_fare_area") == 1)
     agg = pings.groupBy("grid_cell").agg(
         F.sum("is_tourist_activity_proxy").cast("bigint").alias("proxy_pings"),
@@ -188,7 +188,7 @@ def approx_distinct_vehicles_per_cell(
     spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE
 ) -> DataFrame:
     """Per cell and local day: exact reports and the sketch estimate of distinct vehicles."""
-    sketches = cell_day_vehicle_sketches(enriched(spark, path, profile))
+    sketches = cell_day_vehicle_sketches(located(spark, path, profile))
     return sketches.select(
         "grid_cell", "date_only", "pings", F.hll_sketch_estimate("vehicle_sketch").cast("bigint").alias("approx_vehicles")
     )
@@ -196,7 +196,7 @@ def approx_distinct_vehicles_per_cell(
 
 def vehicle_first_last_ping_daily(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Each vehicle's first and last report of each local day, positions, active span and report count."""
-    pings = enriched(spark, path, profile)
+    pings = located(spark, path, profile)
     point = F.struct("timestamp", "lat", "lon", "local_s")
     agg = pings.groupBy("vehicle_id", "date_only").agg(
         F.min(point).alias("f"), F.max(point).alias("l"), F.count(F.lit(1)).alias("pings")

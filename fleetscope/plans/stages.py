@@ -50,6 +50,20 @@ def enriched(
     return checkpointed(spark, out) if checkpoint else out
 
 
+def located(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Metro pings with calendar, state, centre, grid and hub features but no trajectory steps.
+
+    For jobs that read no previous ping: one lazy plan with a single exchange and no checkpoint.
+    """
+    frame = C.metro_frame(raw_reports(spark, path), profile).transform(X.add_calendar)
+    return (
+        frame.transform(X.add_vehicle_state, profile)
+        .transform(X.add_centres, profile)
+        .transform(X.add_grid, profile)
+        .transform(X.add_hubs, profile)
+    )
+
+
 def clean_pings(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Both feeds cleaned and deduplicated; the table is written to the shared store and read back.
 
