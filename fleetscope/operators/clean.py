@@ -90,22 +90,25 @@ def survivor_order() -> list[Column]:
 def hot_vehicles(df: DataFrame, share: float) -> DataFrame:
     """Vehicle keys holding more than ``share`` of the rows of ``df``: at most 1/share of them, whatever the data size.
 
-    One partial aggregate over the vehicle key and one scalar (the row total) returned to the driver.
+    Reads only ``vehicle_id`` (the scan is pruned to that column): one partial aggregate over the vehicle key and one
+    scalar (the row total) returned to the driver.
     """
-    counts = df.groupBy("_v").agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.groupBy(vehicle_key(F.col("vehicle_id")).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     return counts.where(F.col("_n") > share * total).select("_v", F.lit(True).alias("_hot"))
 
 
-def with_layout(df: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def with_layout(df: DataFrame, profile: Profile = DEFAULT_PROFILE, counted: DataFrame | None = None) -> DataFrame:
     """Add the vehicle key and time slice and hash-partition on them (the one large exchange of a pipeline).
 
-    Hot vehicles get the finer slice; their list has a proven bound (1 / hot_share rows), so it is broadcast.
+    Hot vehicles get the finer slice; their list has a proven bound (1 / hot_share rows), so it is broadcast. They are
+    counted over ``counted`` (the raw rows, whose scan prunes to the id column) or else over ``df`` itself.
     """
-    df = df.withColumn("_v", vehicle_key(F.col("vehicle_id")))
     size = F.lit(profile.bucket_seconds)
     if profile.hot_bucket_seconds != profile.bucket_seconds:
-        hot = hot_vehicles(df, profile.hot_share)
+        hot = hot_vehicles(df if counted is None else counted, profile.hot_share)
+    df = df.withColumn("_v", vehicle_key(F.col("vehicle_id")))
+    if profile.hot_bucket_seconds != profile.bucket_seconds:
         df = df.join(F.broadcast(hot), "_v", "left")
         size = F.when(F.col("_hot"), F.lit(profile.hot_bucket_seconds)).otherwise(size)
     df = df.withColumn("_bucket", F.floor(F.col("local_s") / size))
@@ -133,7 +136,7 @@ def with_local_date(df: DataFrame) -> DataFrame:
 
 def clean_frame(raw: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Clean pings with the layout columns kept (``_v``, ``_bucket``, ``local_s``, ``source``, ``file_id``)."""
-    return deduplicate(with_layout(filtered_reports(raw, profile), profile))
+    return deduplicate(with_layout(filtered_reports(raw, profile), profile, counted=raw))
 
 
 def metro_frame(raw: DataFrame, profile: Profile = DEFAULT_PROFILE, where: Column | None = None) -> DataFrame:
@@ -144,7 +147,7 @@ def metro_frame(raw: DataFrame, profile: Profile = DEFAULT_PROFILE, where: Colum
     rows = filtered_reports(raw, profile, metro_only=True)
     if where is not None:
         rows = rows.where(where)
-    return with_local_date(deduplicate(with_layout(rows, profile)))
+    return with_local_date(deduplicate(with_layout(rows, profile, counted=raw)))
 
 
 def clean_pings(raw: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

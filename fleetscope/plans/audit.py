@@ -245,7 +245,7 @@ def quarantine_frame(raw: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Data
         "_pass", F.col("valid_folder") & F.col("valid_time") & F.col("gps_fix") & F.col("in_country")
     )
     df = C.repair_values(df, profile)
-    ranked = C.with_duplicate_rank(C.with_layout(df, profile), "_pass")
+    ranked = C.with_duplicate_rank(C.with_layout(df, profile, counted=raw), "_pass")
     reason = (
         F.when(~F.col("valid_folder"), "bad_folder")
         .when(~F.col("valid_time"), "bad_time")
