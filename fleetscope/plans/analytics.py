@@ -174,7 +174,7 @@ def cardinal_flow_by_cell(spark: SparkSession, path: str, profile: Profile = DEF
     return agg.select("grid_cell", "cardinal_direction", "pings", (F.col("pings") / total).alias("share"), "avg_speed")
 
 
-def cell_day_vehicle_sketches(pings: DataFrame, lg_k: int = 12) -> DataFrame:
+def cell_day_vehicle_sketches(pings: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per (grid_cell, date_only): exact reports and a mergeable HLL sketch of the non-NULL vehicle ids.
 
     Sketches of several days combine with ``hll_union_agg`` into week or month estimates without rereading pings.
