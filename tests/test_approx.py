@@ -79,3 +79,17 @@ def test_vehicle_sample_keeps_whole_histories(spark, sf01):
     k = chosen.count()
     assert abs(k - 0.1 * v_all) <= _bound(v_all)
     assert full.join(chosen, "_v").count() == sample.count()
+
+
+def test_daily_sketches_merge_into_weekly_estimates(spark, sf01):
+    pings = stages.located(spark, sf01)
+    daily = analytics.cell_day_vehicle_sketches(pings)
+    week = F.date_trunc("week", F.col("date_only")).alias("week")
+    merged = daily.groupBy("grid_cell", week).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("vehicle_sketch")).alias("approx")
+    )
+    exact = pings.groupBy("grid_cell", week).agg(F.count_distinct("vehicle_id").alias("exact"))
+    rows = merged.join(exact, ["grid_cell", "week"]).collect()
+    assert rows
+    for r in rows:
+        assert abs(r["approx"] - r["exact"]) <= max(2, 0.05 * r["exact"])
