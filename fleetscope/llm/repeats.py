@@ -271,8 +271,7 @@ def join_ranges(ranges: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([pa.array(start), pa.array(stop)], ["start", "stop"]))
 
 
-@F.arrow_udf("binary")
-def kept_bytes(text: pa.Array, repeats: pa.Array) -> pa.Array:
+def outside(text: pa.Array, repeats: pa.Array, whole_characters: bool) -> list[bytes]:
     """The bytes of each text outside its ranges, one after another."""
     data, offsets = flat_text(text)
     bounds, flat = repeats.offsets.to_numpy(), repeats.values
@@ -280,6 +279,24 @@ def kept_bytes(text: pa.Array, repeats: pa.Array) -> pa.Array:
     out = []
     for i in range(len(text)):
         own, pick = data[offsets[i] : offsets[i + 1]], slice(bounds[i], bounds[i + 1])
-        edges = zip([0, *stop[pick]], [*start[pick], len(own)], strict=True)
-        out.append(b"".join(own[a:b].tobytes() for a, b in edges))
-    return pa.array(out, pa.binary())
+        begins, ends = start[pick].tolist(), stop[pick].tolist()
+        if whole_characters:  # continuation bytes of UTF-8 lie between 0x80 and 0xBF
+            for k in range(len(begins)):
+                while begins[k] < ends[k] and own[begins[k]] & 0xC0 == 0x80:
+                    begins[k] += 1
+                while begins[k] < ends[k] < len(own) and own[ends[k]] & 0xC0 == 0x80:
+                    ends[k] -= 1
+        out.append(b"".join(own[a:b].tobytes() for a, b in zip([0, *ends], [*begins, len(own)], strict=True)))
+    return out
+
+
+@F.arrow_udf("binary")
+def kept_bytes(text: pa.Array, repeats: pa.Array) -> pa.Array:
+    """What stays of each text, byte by byte; a cut may fall inside a character."""
+    return pa.array(outside(text, repeats, whole_characters=False), pa.binary())
+
+
+@F.arrow_udf("string")
+def kept_text(text: pa.Array, repeats: pa.Array) -> pa.Array:
+    """What stays of each text, where characters that are not wholly repeated stay whole."""
+    return pa.array([own.decode() for own in outside(text, repeats, whole_characters=True)], pa.string())

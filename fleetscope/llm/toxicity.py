@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import pickle
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.llm.batches import bounded_sample, flat_text, map_text
@@ -127,32 +128,40 @@ def label_score(texts: list[np.ndarray], targets: np.ndarray) -> np.ndarray:
     return (own - total * share) / np.sqrt(np.maximum(total * share * (1 - share), 1))
 
 
-def score(docs: DataFrame, machine: FactorizationMachine | None, id_column: str, text_column: str) -> DataFrame:
-    """Columns (id, score, predicted): how likely each whole text is toxic, and whether that reaches THRESHOLD.
+def scorer(spark: SparkSession, machine: FactorizationMachine | None) -> Callable[[Column], Column]:
+    """A column function from whole texts to how likely they are toxic, from 0 to 1.
 
-    A null text counts as empty and gets the base rate, as does every text without a trained machine (then 0). Other
-    columns are ignored; repeated rows score alike.
+    A null text counts as empty and gets the base rate; without a machine every text gets 0.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     if machine is None:
-        return rows.select("id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    model = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(machine))
+        return lambda text: F.lit(0.0)
+    model = spark.sparkContext.broadcast(cloudpickle.dumps(machine))
     loaded: list[FactorizationMachine] = []
     known: dict[bytes, int] = {}
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+    @F.arrow_udf("double")
+    def chance(column: pa.Array) -> pa.Array:
         if not loaded:
             loaded.append(pickle.loads(model.value))
-        data, offsets = flat_text(batch.column("text"))
-        raw = data[offsets[0] : offsets[-1]].tobytes()
-        offsets = offsets - offsets[0]
-        found = [buckets(terms(raw[a:b]), known) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        sizes = np.array([len(own) for own in found])
-        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        features = np.fromiter((at for own in found for at in own), np.int64, int(sizes.sum()))
-        chance = 1 / (1 + np.exp(-np.clip(loaded[0].raw(features, starts, sizes).astype(np.float64), -30, 30)))
-        flags = (chance >= THRESHOLD).astype(np.int32)
-        return pa.record_batch([batch.column("id"), pa.array(chance), pa.array(flags)], ["id", "score", "predicted"])
-
-    return map_text(rows, "text", run, f"id {id_type}, score double, predicted int")
+        data, offsets = flat_text(column)
+        out = []
+        for at in range(0, len(column), 500):
+            ends = offsets[at : at + 501].tolist()
+            found = [buckets(terms(data[a:b].tobytes()), known) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            sizes = np.array([len(own) for own in found])
+            starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+            features = np.fromiter((one for own in found for one in own), np.int64, int(sizes.sum()))
+            out.append(1 / (1 + np.exp(-np.clip(loaded[0].raw(features, starts, sizes).astype(np.float64), -30, 30))))
+        return pa.array(np.concatenate(out) if out else [], pa.float64())
+
+    return chance
+
+
+def score(docs: DataFrame, machine: FactorizationMachine | None, id_column: str, text_column: str) -> DataFrame:
+    """Columns (id, score, predicted): how likely each whole text is toxic, and whether that reaches THRESHOLD.
+
+    Other columns are ignored; repeated rows score alike.
+    """
+    chance = scorer(docs.sparkSession, machine)(F.col(text_column))
+    scored = docs.select(F.col(id_column).alias("id"), chance.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
