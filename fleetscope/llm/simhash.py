@@ -99,6 +99,7 @@ def links(distinct: DataFrame) -> DataFrame:
     shared = cells.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
     met = cells.join(shared.where("low < high").select("cell"), "cell", "left_semi").select("fingerprint").distinct()
     near = materialize(spark, distinct.join(met, "fingerprint", "left_semi"), "near-fingerprints")
+    near = near.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
     spread = near.select("node", "fingerprint", F.explode(bit_neighbours(F.col("fingerprint"))).alias("middle"))
     hubs = spread.groupBy("middle").agg(F.min(F.struct("node", "fingerprint")).alias("hub"))
     pairs = spread.join(hubs, "middle").where(F.col("hub.node") < F.col("node"))
