@@ -96,12 +96,12 @@ def links(distinct: DataFrame) -> DataFrame:
     spark = distinct.sparkSession
     # Every fingerprint visits dozens of cells, so the small tables are dealt out before they grow.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = distinct.repartition(parts, "fingerprint").select("fingerprint", segment_counts(F.col("fingerprint")).alias("own"))
+    counted = distinct.repartition(parts).select("fingerprint", segment_counts(F.col("fingerprint")).alias("own"))
     cells = counted.select("fingerprint", F.explode(grid_cells(F.col("own"))).alias("cell"))
     shared = cells.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
     met = cells.join(shared.where("low < high").select("cell"), "cell", "left_semi").select("fingerprint").distinct()
     near = materialize(spark, distinct.join(met, "fingerprint", "left_semi"), "near-fingerprints")
-    near = near.repartition(parts, "fingerprint")
+    near = near.repartition(parts)
     spread = near.select("node", "fingerprint", F.explode(bit_neighbours(F.col("fingerprint"))).alias("middle"))
     hubs = spread.groupBy("middle").agg(F.min(F.struct("node", "fingerprint")).alias("hub"))
     pairs = spread.join(hubs, "middle").where(F.col("hub.node") < F.col("node"))
