@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from array import array
 
 import numpy as np
@@ -9,7 +10,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Words remembered before the store starts afresh, which bounds a task's memory.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 #: Visible ASCII and Latin letters without combining marks: their case folding and classes are the same everywhere.
 PLAIN = regex.compile("[!-~¡-įı-ɏ]+")
 
@@ -76,6 +77,4 @@ class WordTokens:
 
 def split_pattern(definition: str) -> str:
     """The regular expression by which the tokenizer file splits text into words."""
-    import json
-
     return next(step["pattern"]["Regex"] for step in json.loads(definition)["pretokenizers"] if step["type"] == "Split")

@@ -34,7 +34,7 @@ def terms(text: bytes) -> set[bytes]:
 
 def buckets(words: set[bytes], known: dict[bytes, int]) -> list[int]:
     """Hashed feature of each word; ``known`` remembers words across texts and is emptied when it grows large."""
-    if len(known) > 500_000:
+    if len(known) > 200_000:
         known.clear()
     out = []
     for word in words:
