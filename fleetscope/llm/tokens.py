@@ -10,7 +10,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Words remembered before the store starts afresh, which bounds a task's memory.
-REMEMBERED = 250_000
+REMEMBERED = 600_000
 #: Visible ASCII and Latin letters without combining marks: their case folding and classes are the same everywhere.
 PLAIN = regex.compile("[!-~¡-įı-ɏ]+")
 
@@ -39,17 +39,13 @@ class WordTokens:
 
     def clear(self) -> None:
         self.known: dict[str, int] = {"": 0}
-        self.pieces: dict[str, list[int]] = {}
         self.ids, self.ends = array("i"), array("q", [0, 0])
 
     def learn(self, part: str) -> int:
         if PLAIN.fullmatch(part) and "<|" not in part:
             for word in self.pattern.findall(part.lower()):
-                own = self.pieces.get(word)
-                if own is None:
-                    written = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-                    own = self.pieces[word] = [token.id for token in self.model.tokenize(written)]
-                self.ids.extend(own)
+                written = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+                self.ids.extend([token.id for token in self.model.tokenize(written)])
         else:
             self.ids.extend(self.tokenizer.encode(part, add_special_tokens=False).ids)
         self.ends.append(len(self.ids))
