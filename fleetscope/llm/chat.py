@@ -10,6 +10,7 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetscope.llm.templates import compile_template
 
@@ -93,7 +94,16 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unline(unescape(role)), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
-@F.arrow_udf("struct<n_turns:bigint,turns_sha256:string,loss_chars:bigint,loss_sha256:string>")
+DIGESTS = (
+    T.StructType()
+    .add("n_turns", T.LongType())
+    .add("turns_sha256", T.StringType())
+    .add("loss_chars", T.LongType())
+    .add("loss_sha256", T.StringType())
+)
+
+
+@F.arrow_udf(DIGESTS)
 def digests(formatted: pa.Array, learned: pa.Array) -> pa.Array:
     """Digests of the turns and of the learned texts, both read back from the formatted conversation."""
     out = []

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from fleetscope.llm.components import connected_components
 
@@ -109,7 +110,7 @@ def fingerprints(docs: DataFrame, text_columns: list[str]) -> DataFrame:
     return docs.select(*[digits(c).alias(c) if c in text_columns else docs[c] for c in docs.columns])
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DoubleType())
 def likeness(first: pa.Array, second: pa.Array) -> pa.Array:
     """Share of places at which two fingerprints agree, less what chance gives: 0 for unrelated texts, 1 for equal ones."""
     rows = [np.frombuffer("".join(column.to_pylist()).encode(), np.uint8).reshape(-1, SLOTS) for column in (first, second)]

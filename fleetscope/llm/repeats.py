@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetscope.llm.batches import flat_text, map_text
 from fleetscope.sources.storage import materialize
@@ -251,7 +252,7 @@ def with_repeats(docs: DataFrame, id_column: str, text_column: str, crowd: int =
     return whole.select(*[kept[c] for c in kept.columns], join_ranges(every).alias("repeats"))
 
 
-@F.arrow_udf("array<struct<start:bigint,stop:bigint>>")
+@F.arrow_udf(T.ArrayType(T.StructType().add("start", T.LongType()).add("stop", T.LongType())))
 def join_ranges(ranges: pa.Array) -> pa.Array:
     """Sorted ranges with those that touch or overlap made one."""
     owner = pa.compute.list_parent_indices(ranges).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -290,13 +291,13 @@ def outside(text: pa.Array, repeats: pa.Array, whole_characters: bool) -> list[b
     return out
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def kept_bytes(text: pa.Array, repeats: pa.Array) -> pa.Array:
     """What stays of each text, byte by byte; a cut may fall inside a character."""
     return pa.array(outside(text, repeats, whole_characters=False), pa.binary())
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def kept_text(text: pa.Array, repeats: pa.Array) -> pa.Array:
     """What stays of each text, where characters that are not wholly repeated stay whole."""
     return pa.array([own.decode() for own in outside(text, repeats, whole_characters=True)], pa.string())

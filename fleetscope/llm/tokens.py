@@ -10,7 +10,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Words remembered before the store starts afresh, which bounds a task's memory.
-REMEMBERED = 600_000
+REMEMBERED = 800_000
 #: Visible ASCII and Latin letters without combining marks: their case folding and classes are the same everywhere.
 PLAIN = regex.compile("[!-~¡-įı-ɏ]+")
 
@@ -43,11 +43,18 @@ class WordTokens:
 
     def learn(self, part: str) -> int:
         if PLAIN.fullmatch(part) and "<|" not in part:
-            for word in self.pattern.findall(part.lower()):
-                written = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-                self.ids.extend([token.id for token in self.model.tokenize(written)])
+            words = self.pattern.findall(part.lower())
+            if words == [part]:
+                written = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+                own = array("i", [token.id for token in self.model.tokenize(written)])
+            else:
+                own = array("i")
+                for word in words:
+                    at = self.known[word] if word in self.known else self.learn(word)
+                    own += self.ids[self.ends[at] : self.ends[at + 1]]
         else:
-            self.ids.extend(self.tokenizer.encode(part, add_special_tokens=False).ids)
+            own = array("i", self.tokenizer.encode(part, add_special_tokens=False).ids)
+        self.ids.extend(own)
         self.ends.append(len(self.ids))
         at = self.known[part] = len(self.ends) - 2
         return at

@@ -66,23 +66,23 @@ class FactorizationMachine:
         return self.bias + sums[:, 0] + pairs
 
     def fit(self, texts: list[np.ndarray], targets: np.ndarray, epochs: int = 12, seed: int = 11) -> None:
-        """AdaGrad on the logistic loss, one text at a time; only the features of the text move."""
+        """AdaGrad on the logistic loss, one text at a time; only the bias and the features of the text move."""
         rng = np.random.default_rng(seed)
         share = float(np.clip(targets.mean(), 1e-3, 1 - 1e-3))
         self.bias = float(np.log(share / (1 - share)))
-        seen = np.full_like(self.table, 1e-3)
+        seen, seen_bias = np.full_like(self.table, 1e-3), 1.0
         for _ in range(epochs):
             for i in rng.permutation(len(texts)):
                 own = texts[i]
-                if not len(own):
-                    continue
                 rows = self.table[own]
                 total = rows.sum(axis=0)
-                pairs = 0.5 * ((total[1:] ** 2).sum() - (rows[:, 1:] ** 2).sum()) / len(own)
+                pairs = 0.5 * ((total[1:] ** 2).sum() - (rows[:, 1:] ** 2).sum()) / max(1, len(own))
                 error = 1 / (1 + np.exp(-np.clip(self.bias + total[0] + pairs, -30, 30))) - targets[i]
+                seen_bias += error**2
+                self.bias -= 0.5 * error / np.sqrt(seen_bias)
                 grad = np.empty_like(rows)
                 grad[:, 0] = error
-                grad[:, 1:] = error * (total[1:] - rows[:, 1:]) / len(own)
+                grad[:, 1:] = error * (total[1:] - rows[:, 1:]) / max(1, len(own))
                 grad += 1e-4 * rows
                 seen[own] += grad**2
                 self.table[own] = rows - 0.05 * grad / np.sqrt(seen[own])
