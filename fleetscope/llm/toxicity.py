@@ -23,7 +23,7 @@ BUCKETS = 1 << 18
 LATENT = 4
 THRESHOLD = 0.3
 #: Standard deviations from chance at which a term takes part in the training.
-TELLING = 4.0
+TELLING = 3.0
 #: Letters in lower case, everything else in ASCII a blank; bytes of other scripts stay as they are.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -85,7 +85,7 @@ class FactorizationMachine:
                 grad[:, 1:] = error * (total[1:] - rows[:, 1:]) / max(1, len(own))
                 grad += 1e-4 * rows
                 seen[own] += grad**2
-                self.table[own] = rows - 0.05 * grad / np.sqrt(seen[own])
+                self.table[own] = rows - 0.2 * grad / np.sqrt(seen[own])
 
 
 def train(
