@@ -20,7 +20,15 @@ from fleetscope.functions.timeparse import (
 from fleetscope.operators import clean as C
 from fleetscope.operators.clean import vehicle_key
 from fleetscope.profile import DEFAULT_PROFILE, Profile
-from fleetscope.sources.feeds import CORE_COLUMNS, FEED_TABLES, folder_is_valid, raw_reports, read_feeds, read_table
+from fleetscope.sources.feeds import (
+    CORE_COLUMNS,
+    FEED_TABLES,
+    folder_is_valid,
+    raw_reports,
+    read_feeds,
+    read_table,
+    union_feeds,
+)
 from fleetscope.sources.storage import run_dir, write_table
 
 
@@ -266,19 +274,30 @@ def quarantine_bad_pings(spark: SparkSession, path: str, profile: Profile = DEFA
     return spark.read.parquet(f"{folder}/quarantine")
 
 
-def _sample_input(spark: SparkSession, path: str, profile: Profile) -> DataFrame:
-    raw = C.with_local_time(raw_reports(spark, path), profile)
+def _sample_columns(reports: DataFrame, profile: Profile) -> DataFrame:
+    raw = C.with_local_time(reports, profile)
     return raw.where(folder_is_valid(F.col("date"), profile)).select(
         "source", "vehicle_id", "timestamp", "lat", "lon", "speed", "heading", "for_hire_light", "engine_acc",
         "gpsvalid", "date",
     )
 
 
+def _sample_input(spark: SparkSession, path: str, profile: Profile) -> DataFrame:
+    return _sample_columns(raw_reports(spark, path), profile)
+
+
 def sample_pings(
     spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE, fraction: float = 0.10, seed: int = 42
 ) -> DataFrame:
-    """Seeded Bernoulli sample of raw rows of valid folders, each copy of a repeated row decided on its own."""
-    return _sample_input(spark, path, profile).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Seeded Bernoulli sample of raw rows of valid folders, each copy of a repeated row decided on its own.
+
+    A row's chance is a hash of its feed, file and position in the file, so the sample does not depend on how Spark
+    splits the files.
+    """
+    position = F.concat_ws("#", "_metadata.file_name", "_metadata.row_index")
+    placed = {name: df.withColumn("file_path", position) for name, df in read_feeds(spark, path).items()}
+    draw = F.pmod(F.xxhash64(F.lit(seed), "source", "file_path"), F.lit(1 << 32))
+    return _sample_columns(union_feeds(placed).where(draw < int(fraction * (1 << 32))), profile)
 
 
 def vehicle_chosen(vehicle_id: Column, fraction: float, seed: int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.timeparse import epoch_to_ntz
@@ -20,6 +20,7 @@ from fleetscope.operators import daily as D
 from fleetscope.operators.clean import vehicle_key
 from fleetscope.plans.stages import enriched
 from fleetscope.profile import DEFAULT_PROFILE, Profile
+from fleetscope.sources.feeds import folder_date, folder_is_valid, raw_reports
 from fleetscope.sources.storage import checkpointed
 
 ANOMALY_FEATURES = (
@@ -118,7 +119,7 @@ def classifier_frame(pings: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Da
         F.col("is_near_tourist_hub").cast("double").alias("is_near_tourist_hub"),
         F.least(*[F.col(f"distance_to_{a}_km") for a in profile.airports]).alias("airport_km"),
         (F.col("stop_duration") / 60.0).alias("stop_duration_min"),
-        F.least(F.col("calculated_speed_kmh"), F.lit(300.0)).alias("calculated_speed_kmh"),
+        F.coalesce("calculated_speed_kmh", F.lit(0.0)).alias("calculated_speed_kmh"),
         F.when(F.col("for_hire_light").isNotNull(), F.col("is_hired").cast("double")).alias("label"),
         (F.pmod(F.xxhash64(vehicle_key(F.col("vehicle_id"))), F.lit(5)) == 0).alias("held_out"),
     )
@@ -161,69 +162,81 @@ def hired_state_classifier(spark: SparkSession, path: str, profile: Profile = DE
     )
 
 
-def hourly_pickups(pings: DataFrame, max_folder_lag_days: int = 7) -> DataFrame:
-    """Trip starts per (grid cell, local hour), with explicit zero hours between a cell's first and last pickup.
-
-    Only starts reported within ``max_folder_lag_days`` of the folder they arrived in count: a broken device clock
-    (a year far in the future) would otherwise stretch a cell's hour range without bound.
-    """
-    near_upload = F.abs(F.datediff(F.col("date_only"), F.to_date(F.col("date")))) <= max_folder_lag_days
-    starts = pings.where((F.col("trip_start") == 1) & near_upload).withColumn("h", F.floor(F.col("local_s") / 3600))
-    counts = starts.groupBy("grid_cell", "h").agg(F.count(F.lit(1)).alias("pickups"))
-    span = counts.groupBy("grid_cell").agg(F.min("h").alias("h0"), F.max("h").alias("h1"))
-    hours = span.select("grid_cell", F.explode(F.sequence("h0", "h1")).alias("h"))
-    return hours.join(counts, ["grid_cell", "h"], "left").withColumn(
-        "pickups", F.coalesce(F.col("pickups"), F.lit(0)).cast("double")
-    )
-
-
 FORECAST_SCHEMA = (
     "grid_cell string, hour_start timestamp_ntz, actual_pickups bigint, forecast_pickups double, "
     "baseline_pickups double"
 )
-FORECAST_INPUTS = ("lag_1h", "lag_24h", "lag_168h", "mean_same_hour", "hour_sin", "hour_cos", "weekend")
+#: Hours back from which a cell's own pickups are taken; the last three average the same hour of earlier weeks.
+LAGS = (1, 24, 168, 336, 504)
+FORECAST_INPUTS = ("lag_1h", "lag_24h", "lag_168h", "mean_same_hour", "mean_cell", "hour_sin", "hour_cos", "weekend")
 
 
-def forecast_frame(hourly: DataFrame) -> DataFrame:
-    """Lags and calendar features per cell-hour; per-cell windows span one cell's hours only."""
-    w = Window.partitionBy("grid_cell").orderBy("h")
-    how = Window.partitionBy("grid_cell", F.pmod(F.col("h"), 168)).orderBy("h").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+def hourly_pickups(pings: DataFrame) -> DataFrame:
+    """Trip starts per (grid cell, local hour ``h`` since the epoch); hours without any have no row."""
+    starts = pings.where("trip_start = 1").withColumn("h", F.floor(F.col("local_s") / 3600))
+    return starts.groupBy("grid_cell", "h").agg(F.count(F.lit(1)).alias("pickups"))
+
+
+def forecast_frame(counts: DataFrame, first: int, last: int) -> DataFrame:
+    """Every cell with a pickup at any time, at every hour from ``first`` to ``last``, with its lags and calendar.
+
+    Each count is sent to the hours that look back at it, so a lone pickup at a far-off time of a broken clock costs a
+    few rows and stretches nothing. ``mean_cell`` is a cell's mean over the four weeks before ``first``.
+    """
+    sent = counts.select("grid_cell", "pickups", "h", F.explode(F.array(F.lit(0), *map(F.lit, LAGS))).alias("lag"))
+    sent = sent.withColumn("h", F.col("h") + F.col("lag")).where(F.col("h").between(first, last))
+    at = {lag: F.sum(F.when(F.col("lag") == lag, F.col("pickups"))) for lag in (0, *LAGS)}
+    seen = sent.groupBy("grid_cell", "h").agg(*[total.alias(f"at_{lag}") for lag, total in at.items()])
+    recent = F.col("h").between(first - 4 * 168, first - 1)
+    cells = counts.groupBy("grid_cell").agg((F.coalesce(F.sum(F.when(recent, F.col("pickups"))), F.lit(0)) / (4.0 * 168)).alias("mean_cell"))
+    hours = cells.withColumn("h", F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(last).cast("bigint"))))
+    frame = hours.join(seen, ["grid_cell", "h"], "left").fillna(0, [f"at_{lag}" for lag in (0, *LAGS)])
     angle = F.pmod(F.col("h"), 24).cast("double") * (2 * 3.141592653589793 / 24)
-    dow = F.pmod(F.floor(F.col("h") / 24) + 4, 7)
-    return hourly.withColumns(
-        {
-            "lag_1h": F.coalesce(F.lag("pickups", 1).over(w), F.lit(0.0)),
-            "lag_24h": F.coalesce(F.lag("pickups", 24).over(w), F.lit(0.0)),
-            "lag_168h": F.coalesce(F.lag("pickups", 168).over(w), F.lit(0.0)),
-            "mean_same_hour": F.coalesce(F.avg("pickups").over(how), F.lit(0.0)),
-            "hour_sin": F.sin(angle),
-            "hour_cos": F.cos(angle),
-            "weekend": dow.isin(0, 6).cast("double"),
-        }
+    return frame.select(
+        "grid_cell",
+        "h",
+        F.col("at_0").cast("double").alias("pickups"),
+        F.col("at_1").cast("double").alias("lag_1h"),
+        F.col("at_24").cast("double").alias("lag_24h"),
+        F.col("at_168").cast("double").alias("lag_168h"),
+        ((F.col("at_168") + F.col("at_336") + F.col("at_504")) / 3.0).alias("mean_same_hour"),
+        "mean_cell",
+        F.sin(angle).alias("hour_sin"),
+        F.cos(angle).alias("hour_cos"),
+        F.pmod(F.floor(F.col("h") / 24) + 4, F.lit(7)).isin(0, 6).cast("double").alias("weekend"),
     )
 
 
 def demand_forecast_cells(
-    spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE, test_days: int = 7
+    spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE, test_days: int = 7, train_days: int = 14
 ) -> DataFrame:
-    """Next-hour trip starts per grid cell over the last ``test_days`` days, from a linear model fitted on the hours
-    before them; each row has the actual count, the forecast and the same-hour-last-week baseline."""
-    frame = checkpointed(spark, forecast_frame(hourly_pickups(enriched(spark, path, profile))))
-    # The cut is the maximum over cell-hours: one number.
-    last = frame.agg(F.max("h")).first()[0]
-    if last is None:
+    """Next-hour trip starts of every grid cell that ever had one, for the last ``test_days`` days and the hour to come.
+
+    The last hour is the one in which the newest folder's UTC day ends; a linear model is fitted on the ``train_days``
+    before the test. Each row has the actual count (null for the hour to come), the forecast and the count of the same
+    hour a week earlier.
+    """
+    pings = enriched(spark, path, profile)
+    counts = checkpointed(spark, hourly_pickups(pings))
+    newest = read_newest_folder(spark, path, profile)
+    if newest is None or counts.isEmpty():
         return spark.createDataFrame([], FORECAST_SCHEMA)
-    cut = last - 24 * test_days
+    coming = (newest + 1) * 24 + profile.utc_offset_hours
+    cut = coming - 24 * test_days
     assembler = VectorAssembler(inputCols=list(FORECAST_INPUTS), outputCol="features")
-    train = assembler.transform(frame.where(F.col("h") <= cut))
-    model = LinearRegression(featuresCol="features", labelCol="pickups", regParam=0.01).fit(train)
-    test = model.transform(assembler.transform(frame.where(F.col("h") > cut)))
+    train = assembler.transform(forecast_frame(counts, cut - 24 * train_days, cut - 1))
+    model = LinearRegression(featuresCol="features", labelCol="pickups", regParam=1e-4).fit(train)
+    test = model.transform(assembler.transform(forecast_frame(counts, cut, coming)))
     return test.select(
         "grid_cell",
         epoch_to_ntz(F.col("h") * 3600).alias("hour_start"),
-        F.col("pickups").cast("bigint").alias("actual_pickups"),
+        F.when(F.col("h") < coming, F.col("pickups").cast("bigint")).alias("actual_pickups"),
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_pickups"),
         F.col("lag_168h").alias("baseline_pickups"),
     )
+
+
+def read_newest_folder(spark: SparkSession, path: str, profile: Profile) -> int | None:
+    """Date of the newest valid folder of either feed, in days since the epoch."""
+    folders = raw_reports(spark, path).where(folder_is_valid(F.col("date"), profile))
+    return folders.agg(F.max(F.unix_date(folder_date(F.col("date"))))).first()[0]

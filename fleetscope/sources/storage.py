@@ -43,8 +43,13 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
 
 def materialize(spark: SparkSession, df: DataFrame, job: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` to a fresh folder of the shared store and return the table read back (cuts the lineage)."""
+    """Write ``df`` to a fresh folder of the shared store and return the table read back (cuts the lineage).
+
+    The folder is removed when the session's JVM ends, so keep results by writing them elsewhere.
+    """
     path = run_dir(spark, job)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     write_table(df, path, partition_by)
     return spark.read.parquet(path)
 
@@ -52,9 +57,9 @@ def materialize(spark: SparkSession, df: DataFrame, job: str, partition_by: tupl
 def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` in the shared folder; runs the plan once.
 
-    The result keeps the physical partitioning and ordering of ``df``, so a frame laid out by (vehicle, slice) can
-    feed several window and aggregate branches without being scanned or shuffled again, and a lost executor never
-    forces a recomputation from the raw files.
+    Several window and aggregate branches can read the result without scanning the raw files again, and a lost executor
+    never forces a recomputation from them. With adaptive execution off the result also keeps the partitioning of ``df``;
+    with it on, which is the default, later steps that need rows by vehicle shuffle them again.
     """
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/fleetscope/checkpoints")

@@ -93,3 +93,15 @@ def test_daily_sketches_merge_into_weekly_estimates(spark, sf01):
     assert rows
     for r in rows:
         assert abs(r["approx"] - r["exact"]) <= max(2, 0.05 * r["exact"])
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf001):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    rows = []
+    try:
+        for size in ("128m", "20k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows.append(sorted(map(repr, audit.sample_pings(spark, sf001).collect())))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows[0] == rows[1]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 
 from fleetscope.plans import models, stages
 
@@ -36,10 +35,24 @@ def test_classifier_beats_chance_on_held_out_vehicles(spark, sf01):
     assert row["auc"] > 0.55
 
 
-def test_forecast_lags_are_shifts_of_the_hourly_series(spark, sf001):
-    hourly = models.forecast_frame(models.hourly_pickups(stages.enriched(spark, sf001))).toPandas()
-    for _, cell in hourly.groupby("grid_cell"):
-        cell = cell.sort_values("h").reset_index(drop=True)
-        assert (cell["h"].diff().dropna() == 1).all()
-        assert cell["lag_1h"].tolist() == [0.0] + cell["pickups"].tolist()[:-1]
-        assert cell["lag_24h"].tolist() == pd.Series(cell["pickups"]).shift(24, fill_value=0.0).tolist()
+def test_forecast_lags_are_counts_of_earlier_hours(spark):
+    # Made up: one cell with regular pickups, one with a single pickup at a far-off time of a broken clock.
+    rows = [("a", h, 1 + h % 3) for h in range(0, 2000, 5)] + [("b", 2_700_000, 4)]
+    counts = spark.createDataFrame(rows, "grid_cell string, h long, pickups long")
+    seen = {(cell, h): n for cell, h, n in rows}
+    frame = models.forecast_frame(counts, 1500, 1700).toPandas()
+    assert len(frame) == 2 * 201
+    for row in frame.itertuples():
+        for lag, value in ((0, row.pickups), (1, row.lag_1h), (24, row.lag_24h), (168, row.lag_168h)):
+            assert value == seen.get((row.grid_cell, row.h - lag), 0)
+
+
+def test_forecast_covers_every_cell_and_beats_last_week(spark, sf001):
+    counts = models.hourly_pickups(stages.enriched(spark, sf001))
+    forecast = models.demand_forecast_cells(spark, sf001).toPandas()
+    cells = counts.select("grid_cell").distinct().count()
+    assert (forecast.groupby("hour_start").size() == cells).all()
+    assert forecast["hour_start"].nunique() == 7 * 24 + 1
+    known = forecast[forecast["actual_pickups"].notna()]
+    actual = known["actual_pickups"].astype(float)
+    assert ((known["forecast_pickups"] - actual) ** 2).mean() < ((known["baseline_pickups"] - actual) ** 2).mean()
