@@ -18,7 +18,7 @@ from fleetscope.sources.storage import materialize
 DIGIT, ROUNDS = 12, 5
 BITS = DIGIT * ROUNDS
 #: Documents that one task numbers.
-BLOCK_ROWS = 200_000
+BLOCK_ROWS = 20_000
 
 
 def key_part(column: str | Column) -> Column:

@@ -95,7 +95,9 @@ def test_packing_covers_every_token_once(spark, texts):
     assert all(sum(packing.cuts(n)) == n for n in range(1, 9000, 7))
 
 
-def test_shards_are_even_and_slots_gapless(spark):
+@pytest.mark.parametrize("block_rows", [sharding.BLOCK_ROWS, 50])
+def test_shards_are_even_and_slots_gapless(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(sharding, "BLOCK_ROWS", block_rows)
     texts = [*["the same text"] * 400, *(f"text {k} " * (k % 40) for k in range(1500)), None, None]
     found = sharding.shard(rows_of(spark, texts), "id", "text", shards=6).collect()
     sizes, slots = Counter(), {}
