@@ -19,6 +19,7 @@ from fleetscope.functions.state import repair_heading, repair_speed
 from fleetscope.functions.timeparse import epoch_to_ntz, local_cutoff_seconds, local_seconds
 from fleetscope.profile import DEFAULT_PROFILE, Profile
 from fleetscope.sources.feeds import CORE_COLUMNS, folder_is_valid
+from fleetscope.sources.storage import laid_out
 
 PING_KEY = ("vehicle_id", "timestamp", "lat", "lon")
 TRAJECTORY_ORDER = ("timestamp", "lat", "lon")
@@ -26,6 +27,7 @@ SURVIVOR_ORDER = ("speed", "heading", "for_hire_light", "engine_acc", "gpsvalid"
 
 CLEAN_COLUMNS = CORE_COLUMNS
 METRO_COLUMNS = CORE_COLUMNS + ("date_only", "year", "month")
+LAYOUT = ("_v", "_bucket")
 
 STAGES = ("raw", "valid_folder", "valid_time", "gps_fix", "in_country", "deduplicated", "in_metro")
 
@@ -150,6 +152,12 @@ def metro_frame(raw: DataFrame, profile: Profile = DEFAULT_PROFILE, where: Colum
     return with_local_date(deduplicate(with_layout(rows, profile, counted=raw)))
 
 
+def stored_metro(raw: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Metro pings stored once in their (vehicle, slice) layout, for jobs that read them in several branches."""
+    frame = metro_frame(raw, profile).select(*METRO_COLUMNS, "local_s", *LAYOUT)
+    return laid_out(raw.sparkSession, frame, LAYOUT)
+
+
 def clean_pings(raw: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """The clean ping table: nine columns, unique on the ping key."""
     return clean_frame(raw, profile).select(*CLEAN_COLUMNS)

@@ -21,9 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.operators.clean import TRAJECTORY_ORDER
-
-LAYOUT = ("_v", "_bucket")
+from fleetscope.operators.clean import LAYOUT, TRAJECTORY_ORDER
 
 
 def _slice_window() -> Window:

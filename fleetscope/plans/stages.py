@@ -1,9 +1,9 @@
 """Batch jobs for the cleaning and feature stages of the processed ping table.
 
 Every job takes a Spark session and the folder holding the raw tables (``pings``, ``pings_fw2``, ``ping_files``) and
-returns a DataFrame. Jobs whose plan forks over the trajectory (a window plus a boundary summary) first checkpoint the
-deduplicated metro pings, laid out by (vehicle, slice): that one job scans and shuffles the raw rows, and every branch
-after it reads the checkpoint in place.
+returns a DataFrame. Jobs whose plan forks over the trajectory (a window plus a boundary summary) first store the
+deduplicated metro pings in buckets of (vehicle, slice): that one job scans and shuffles the raw rows, and every branch
+after it reads the buckets in place.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ from fleetscope.operators import daily as D
 from fleetscope.operators import features as X
 from fleetscope.profile import DEFAULT_PROFILE, Profile
 from fleetscope.sources.feeds import raw_reports
-from fleetscope.sources.storage import checkpointed, materialize
+from fleetscope.sources.storage import laid_out, materialize
 
 KEY = list(C.PING_KEY)
 
 
 def metro(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Checkpointed metro pings with calendar and vehicle state and the layout columns of the trajectory operators."""
-    frame = checkpointed(spark, C.metro_frame(raw_reports(spark, path), profile))
+    """Stored metro pings with calendar and vehicle state and the layout columns of the trajectory operators."""
+    frame = C.stored_metro(raw_reports(spark, path), profile)
     return frame.transform(X.add_calendar).transform(X.add_vehicle_state, profile)
 
 
@@ -38,16 +38,16 @@ def enriched(
     path: str,
     profile: Profile = DEFAULT_PROFILE,
     keep_previous: bool = False,
-    checkpoint: bool = False,
+    store: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Metro pings with every per-ping feature; ``checkpoint`` stores them for jobs that read them several times."""
+    """Metro pings with every per-ping feature; jobs that read them several times have the columns ``store`` stored."""
     out = (
         steps(spark, path, profile, keep_previous)
         .transform(X.add_centres, profile)
         .transform(X.add_grid, profile)
         .transform(X.add_hubs, profile)
     )
-    return checkpointed(spark, out) if checkpoint else out
+    return laid_out(spark, out.select(*store, *C.LAYOUT), C.LAYOUT) if store else out
 
 
 def located(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

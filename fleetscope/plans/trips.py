@@ -19,6 +19,10 @@ from fleetscope.plans.stages import enriched
 from fleetscope.profile import DEFAULT_PROFILE, Profile
 
 POINT = ("timestamp", "lat", "lon")
+#: The columns that trips, sessions and standstills are made of.
+TRIP_COLUMNS = ("vehicle_id", *POINT, "local_s", "trip_start", "trip_end", "distance_traveled_km", "grid_cell")
+SESSION_COLUMNS = ("vehicle_id", *POINT, "local_s", "time_diff_seconds", "distance_traveled_km", "is_hired", "trip_start")
+STANDSTILL_COLUMNS = ("vehicle_id", *POINT, "local_s", "is_stationary", "engine_acc")
 
 
 def trips_frame(pings: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def trips_frame(pings: DataFrame) -> DataFrame:
 
 
 def trips_table(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    return trips_frame(enriched(spark, path, profile, checkpoint=True))
+    return trips_frame(enriched(spark, path, profile, store=TRIP_COLUMNS))
 
 
 def trip_od_matrix(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -181,7 +185,7 @@ def sessions_frame(pings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 def driver_shift_sessions(
     spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE, gap_seconds: int = 1800
 ) -> DataFrame:
-    return sessions_frame(enriched(spark, path, profile, checkpoint=True), gap_seconds)
+    return sessions_frame(enriched(spark, path, profile, store=SESSION_COLUMNS), gap_seconds)
 
 
 def standstills_frame(pings: DataFrame, min_seconds: int = 900) -> DataFrame:
@@ -219,6 +223,6 @@ def standstills_frame(pings: DataFrame, min_seconds: int = 900) -> DataFrame:
 
 def stop_alerts(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE, min_seconds: int = 900) -> DataFrame:
     """Standstills with the engine on of at least ``min_seconds`` over all metro pings (batch form)."""
-    pings = enriched(spark, path, profile, checkpoint=True)
+    pings = enriched(spark, path, profile, store=STANDSTILL_COLUMNS)
     with_prev = with_previous(pings, ["is_stationary", "engine_acc"], prefix="prev_")
     return standstills_frame(with_prev, min_seconds)

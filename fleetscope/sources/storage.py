@@ -42,24 +42,45 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer.parquet(path)
 
 
+def remove_at_end(spark: SparkSession, path: str) -> None:
+    """Have the folder ``path``, made by this run, removed when the session's JVM ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def materialize(spark: SparkSession, df: DataFrame, job: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared store and return the table read back (cuts the lineage).
 
     The folder is removed when the session's JVM ends, so keep results by writing them elsewhere.
     """
     path = run_dir(spark, job)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    remove_at_end(spark, path)
     write_table(df, path, partition_by)
     return spark.read.parquet(path)
 
 
+def laid_out(spark: SparkSession, df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Store ``df`` in buckets of ``keys`` and return the table read back, which later steps read without a shuffle.
+
+    Spark knows the layout of a bucketed table under adaptive execution too, unlike that of a checkpoint. Windows, groups
+    and joins on a superset of ``keys`` then work on the stored rows in place. The table has as many buckets as a
+    shuffle has partitions. Its files go when the session's JVM ends, its name in the catalog at once.
+    """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path, name = run_dir(spark, "laid-out"), f"laid_out_{uuid.uuid4().hex}"
+    remove_at_end(spark, path)
+    writer = df.repartition(parts, *keys).write.format("parquet").option("path", path)
+    writer.bucketBy(parts, *keys).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` in the shared folder; runs the plan once.
 
     Several window and aggregate branches can read the result without scanning the raw files again, and a lost executor
-    never forces a recomputation from them. With adaptive execution off the result also keeps the partitioning of ``df``;
-    with it on, which is the default, later steps that need rows by vehicle shuffle them again.
+    never forces a recomputation from them. The partitioning of ``df`` is forgotten; :func:`laid_out` keeps it.
     """
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/fleetscope/checkpoints")
