@@ -20,19 +20,22 @@ from fleetscope.profile import DEFAULT_PROFILE, Profile
 
 POINT = ("timestamp", "lat", "lon")
 #: The columns that trips, sessions and standstills are made of.
-TRIP_COLUMNS = ("vehicle_id", *POINT, "local_s", "trip_start", "trip_end", "distance_traveled_km", "grid_cell")
+TRIP_COLUMNS = ("vehicle_id", *POINT, "local_s", "trip_start", "trip_end", "time_diff_seconds", "distance_traveled_km", "grid_cell")
 SESSION_COLUMNS = ("vehicle_id", *POINT, "local_s", "time_diff_seconds", "distance_traveled_km", "is_hired", "trip_start")
 STANDSTILL_COLUMNS = ("vehicle_id", *POINT, "local_s", "is_stationary", "engine_acc")
 
 
-def trips_frame(pings: DataFrame) -> DataFrame:
-    """One row per completed trip from enriched pings that carry the layout columns."""
+def between_markers(pings: DataFrame, first: str, last: str, columns: list[str]) -> DataFrame:
+    """Marker pings of kind ``first`` whose next marker is of kind ``last`` ('start' or 'end' of a hire).
+
+    Adds ``next_`` + c for each of ``columns`` and, over the pings strictly between the two markers, ``_seg_pings`` (the
+    first marker counted too), ``_seg_km`` and the longest step ``_seg_gap``.
+    """
     marker = (F.col("trip_start") == 1) | (F.col("trip_end") == 1)
     kind = F.when(F.col("trip_start") == 1, F.lit("start")).when(F.col("trip_end") == 1, F.lit("end"))
     pings = pings.withColumn("_kind", kind)
-    markers = pings.where(marker)
-    paired = with_next(markers, ["timestamp", "lat", "lon", "local_s", "_kind", "distance_traveled_km", "grid_cell"])
-    trips = paired.where((F.col("_kind") == "start") & (F.col("next__kind") == "end"))
+    paired = with_next(pings.where(marker), ["_kind", *columns])
+    chosen = paired.where((F.col("_kind") == first) & (F.col("next__kind") == last))
     segments = carry_forward(
         pings.withColumn("_seg_start", F.when(marker, F.struct(*POINT))), "_seg_start", "_segment"
     )
@@ -42,9 +45,15 @@ def trips_frame(pings: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("_seg_pings"),
             F.coalesce(F.sum(F.when(~marker, F.col("distance_traveled_km"))), F.lit(0.0)).alias("_seg_km"),
+            F.max(F.when(~marker, F.col("time_diff_seconds"))).alias("_seg_gap"),
         )
     )
-    joined = trips.withColumn("_segment", F.struct(*POINT)).join(seg_stats, ["_v", "_segment"])
+    return chosen.withColumn("_segment", F.struct(*POINT)).join(seg_stats, ["_v", "_segment"])
+
+
+def trips_frame(pings: DataFrame) -> DataFrame:
+    """One row per completed trip from enriched pings that carry the layout columns."""
+    joined = between_markers(pings, "start", "end", [*POINT, "local_s", "distance_traveled_km", "grid_cell"])
     return joined.select(
         "vehicle_id",
         F.col("timestamp").alias("start_time"),
@@ -65,6 +74,22 @@ def trips_table(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFI
     return trips_frame(enriched(spark, path, profile, store=TRIP_COLUMNS))
 
 
+def search_after_dropoff(
+    spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE, gap_seconds: int = 1800
+) -> DataFrame:
+    """How long and how far taxis run empty from a drop-off to the next hire, per drop-off cell and time of day.
+
+    A search with a step longer than ``gap_seconds`` doesn't count: the shift ended in between.
+    """
+    pings = enriched(spark, path, profile, store=(*TRIP_COLUMNS, "time_of_day"))
+    found = between_markers(pings, "end", "start", ["local_s", "distance_traveled_km", "time_diff_seconds"])
+    return found.where(F.greatest("_seg_gap", "next_time_diff_seconds") <= gap_seconds).groupBy("grid_cell", "time_of_day").agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.avg(F.col("next_local_s") - F.col("local_s")).alias("mean_seconds"),
+        F.avg(F.col("_seg_km") + F.col("next_distance_traveled_km")).alias("mean_empty_km"),
+    )
+
+
 def trip_od_matrix(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Completed trips between nearest provinces of their start and end: count, mean duration and distance."""
     trips = trips_table(spark, path, profile)
