@@ -8,13 +8,16 @@ Hamming distance. The fingerprint samples SLOTS places of the written string, th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, IntegerType
 
 from fleetscope.llm.components import connected_components
+from fleetscope.sources.storage import materialize
 
 SLOTS = 256
 #: Share of places at which fingerprints of unrelated texts agree.
@@ -24,6 +27,8 @@ PERIOD = 1 << 13
 #: Slots compared at once to find candidates; a fingerprint has SLOTS / BAND such bands.
 BAND = 8
 WALK_CHARACTERS = 16 << 20
+#: Members of a group compared with each other at once, about; larger groups are cut into parts of this size.
+BLOCK_ROWS = 1000
 
 
 class Walk:
@@ -118,20 +123,109 @@ def likeness(first: pa.Array, second: pa.Array) -> pa.Array:
     return pa.array(np.maximum(0.0, (agree - CHANCE) / (1 - CHANCE)))
 
 
-def near_copies(prints: DataFrame, id_column: str, print_column: str, least: float = 0.8) -> DataFrame:
-    """Columns (id, class): the smallest id that near copies lead to, for every row of ``prints``.
+def most_apart(least: float) -> int:
+    """The largest number of places at which fingerprints may differ for a likeness of ``least``; -1 if there is none."""
+    return max((n for n in range(SLOTS + 1) if max(0.0, (1 - n / SLOTS - CHANCE) / (1 - CHANCE)) >= least), default=-1)
+
+
+@F.arrow_udf(IntegerType())
+def apart(first: pa.Array, second: pa.Array) -> pa.Array:
+    """Number of places at which two fingerprints differ."""
+    rows = [np.frombuffer("".join(column.to_pylist()).encode(), np.uint8).reshape(-1, SLOTS) for column in (first, second)]
+    return pa.array(np.count_nonzero(rows[0] != rows[1], axis=1).astype(np.int32))
+
 
-    Fingerprints that agree in a whole band are candidates. In each group of candidates the one with the smallest id
-    leads, and those whose likeness to it is at least ``least`` are linked to it; a group is never paired out. Rows
-    without a fingerprint or an id come back with their own id.
+def joined_pairs(digits: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Pairs of rows of ``digits`` at most ``most`` places apart, as few as connect all rows that such pairs connect.
+
+    Rows already connected aren't compared again, so a crowd of near copies is settled by its first row.
+    """
+    root, pairs = np.arange(len(digits)), []
+    for at in range(len(digits) - 1):
+        rest = at + 1 + np.flatnonzero(root[at + 1 :] != root[at])
+        near = rest[np.count_nonzero(digits[rest] != digits[at], axis=1) <= most]
+        met, first = np.unique(root[near], return_index=True)
+        pairs += [(at, int(one)) for one in near[first]]
+        root[np.isin(root, met)] = root[at]
+    return pairs
+
+
+def block_edges(members: DataFrame, most: int) -> DataFrame:
+    """Edges (a, b) that connect, within each block of ``members`` (block, node, print), all that are near each other."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def edges(table: pa.Table) -> pa.RecordBatch:
+            blocks = table["block"].to_numpy()
+            digits = np.frombuffer("".join(table["print"].to_pylist()).encode(), np.uint8).reshape(-1, SLOTS)
+            bounds = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1).tolist(), len(blocks)]
+            pairs = [(i + start, j + start) for start, stop in zip(bounds, bounds[1:], strict=False) for i, j in joined_pairs(digits[start:stop], most)]
+            ends = np.array(pairs, np.int64).reshape(-1, 2)
+            nodes = table["node"].combine_chunks()
+            return pa.record_batch([nodes.take(pa.array(ends[:, 0])), nodes.take(pa.array(ends[:, 1]))], ["a", "b"])
+
+        waiting = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch])
+            table = table if waiting is None else pa.concat_tables([waiting, table])
+            blocks = table["block"].to_numpy()
+            last = int(np.argmax(blocks == blocks[-1]))  # the last block may go on in the next batch
+            if last:
+                yield edges(table.slice(0, last))
+            waiting = table.slice(last)
+        if waiting is not None:
+            yield edges(waiting)
+
+    kind = members.schema["node"].dataType.simpleString()
+    return members.repartition("block").sortWithinPartitions("block").mapInArrow(run, f"a {kind}, b {kind}")
+
+
+def near_links(distinct: DataFrame, least: float) -> DataFrame:
+    """Edges that connect all rows of ``distinct`` (node, print) that share a band and have a likeness of ``least``.
+
+    In each group that shares a band, all are compared with the one of smallest id, the leader. The number of places at
+    which two differ is a distance, so members whose distances to the leader lie further apart than ``most`` can't be
+    near each other. Those left with a possible partner outside the leader's reach are compared among themselves, large
+    groups in blocks that bring every two of them together.
+    """
+    spark, most = distinct.sparkSession, most_apart(least)
+    bands = F.transform(F.sequence(F.lit(1), F.lit(SLOTS), F.lit(BAND)), lambda at: F.xxhash64(at, F.substring("print", at, BAND)))
+    keys = distinct.select("node", F.explode(bands).alias("key"))
+    leaders = keys.groupBy("key").agg(F.min("node").alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = materialize(spark, keys.join(leaders, "key"), "shared-bands")
+    pairs = shared.where("node != lead").select("node", "lead").distinct()
+    prints = distinct.select("node", "print")
+    pairs = pairs.join(prints, "node").join(prints.select(F.col("node").alias("lead"), F.col("print").alias("lead_print")), "lead")
+    pairs = materialize(spark, pairs.select("node", "lead", apart("print", "lead_print").alias("apart")), "leader-distances")
+    placed = shared.join(pairs, ["node", "lead"])
+    outside = placed.where(F.col("apart") > most).groupBy("key").agg(F.min("apart").alias("nearest"))
+    open_ = placed.join(outside, "key").where(F.col("apart") >= F.col("nearest") - most).select("key", "node")
+    open_ = materialize(spark, open_, "open-members")
+    sizes = open_.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    parts = F.ceil(F.col("n") / BLOCK_ROWS)
+    dealt = open_.join(sizes, "key").select("key", "node", parts.alias("parts"), F.pmod(F.xxhash64("node"), parts).alias("own"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where("parts = 1 or own != other")
+    block = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+    members = dealt.select("node", block.alias("block")).join(prints, "node").select("block", "node", "print")
+    led = pairs.where(F.col("apart") <= most).select(F.col("node").alias("a"), F.col("lead").alias("b"))
+    return led.union(block_edges(members, most))
+
+
+def with_classes(prints: DataFrame, id_column: str, print_column: str, least: float = 0.8) -> DataFrame:
+    """``prints`` with a column ``class``: the smallest id that near copies lead to.
+
+    Near copies are fingerprints that agree in a whole band and have a likeness of ``least`` or more. Rows without a
+    fingerprint or an id get their own id. ``prints`` is read several times, so it should be a stored table.
     """
+    known = prints.select(F.col(id_column).alias("id"), F.col(print_column).alias("print")).where("id is not null and print is not null")
+    distinct = materialize(prints.sparkSession, known.groupBy("print").agg(F.min("id").alias("node")), "distinct-prints")
+    named = distinct.join(connected_components(near_links(distinct, least)), "node", "left")
+    named = named.select(F.col("print").alias(print_column), F.coalesce("component", "node").alias("class"))
+    return prints.join(named, print_column, "left").withColumn("class", F.coalesce("class", id_column))
+
+
+def near_copies(prints: DataFrame, id_column: str, print_column: str, least: float = 0.8) -> DataFrame:
+    """Columns (id, class) of :func:`with_classes` for every row of ``prints``."""
     rows = prints.select(F.col(id_column).alias("id"), F.col(print_column).alias("print"))
-    distinct = rows.where("id is not null and print is not null").groupBy("print").agg(F.min("id").alias("node"))
-    bands = F.transform(F.sequence(F.lit(1), F.lit(SLOTS), F.lit(BAND)), lambda at: F.substring("print", at, BAND))
-    spread = distinct.select("node", "print", F.posexplode(bands).alias("band", "value"))
-    leaders = spread.groupBy("band", "value").agg(F.min(F.struct("node", "print")).alias("lead"))
-    pairs = spread.join(leaders, ["band", "value"]).where(F.col("lead.node") < F.col("node"))
-    pairs = pairs.select("node", "print", F.col("lead.node").alias("lead"), F.col("lead.print").alias("lead_print")).distinct()
-    edges = pairs.where(likeness("print", "lead_print") >= least).select(F.col("node").alias("a"), F.col("lead").alias("b"))
-    named = distinct.join(connected_components(edges), "node", "left").select("print", F.coalesce("component", "node").alias("class"))
-    return rows.join(named, "print", "left").select("id", F.coalesce("class", "id").alias("class"))
+    return with_classes(materialize(prints.sparkSession, rows, "prints"), "id", "print", least).select("id", "class")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm import chat, edits, language, mixing, neighbours, packing, repeats, sharding, simhash, toxicity
 from fleetscope.llm.batches import id_remainder
+from fleetscope.sources.storage import materialize
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,6 +111,7 @@ def edit_likeness(chained: DataFrame) -> DataFrame:
 
     ``chained`` holds documents in order, cut into chains: columns doc_id, text, edited, chain, place (in the chain) and
     closing, true for a chain's last row, which repeats the first document of the next chain and is not returned.
+    ``class`` is the smallest doc_id that near copies among the texts lead to.
     """
     rows = chained.select(
         "doc_id",
@@ -121,10 +123,10 @@ def edit_likeness(chained: DataFrame) -> DataFrame:
         F.col("text").alias("fingerprint"),
         F.col("edited").alias("edited_fingerprint"),
     )
-    prints = edits.fingerprints(rows, ["fingerprint", "edited_fingerprint"])
+    prints = materialize(rows.sparkSession, edits.fingerprints(rows, ["fingerprint", "edited_fingerprint"]), "edit-fingerprints")
     following = F.lead("fingerprint").over(Window.partitionBy("chain").orderBy("place"))
     paired = prints.withColumn("following", following).where("not closing")
-    return paired.select(
+    return edits.with_classes(paired, "doc_id", "fingerprint").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
@@ -132,4 +134,5 @@ def edit_likeness(chained: DataFrame) -> DataFrame:
         "edited_fingerprint",
         edits.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         edits.likeness("fingerprint", "following").alias("near_next"),
+        "class",
     )

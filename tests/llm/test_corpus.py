@@ -173,6 +173,29 @@ def test_edit_fingerprints_keep_distance(spark):
     assert all(classes[i] == classes[i + 100] == i for i in range(40))
 
 
+@pytest.mark.parametrize("block_rows", [1000, 20])
+def test_near_copies_in_a_crowd_of_one_template(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(edits, "BLOCK_ROWS", block_rows)
+    rng = np.random.default_rng(3)
+    # Made-up fingerprints: pages share a template except in eight bands. Two near copies of each differ from it and
+    # from each other in every one of these bands, so they share bands only with the whole crowd.
+    own = 8 * edits.BAND
+    pages = np.tile(rng.integers(0, 16, edits.SLOTS), (60, 1))
+    pages[:, :own] = rng.integers(0, 16, (60, own))
+    copies = [pages.copy(), pages.copy()]
+    for place, copy in enumerate(copies):
+        copy[:, place : own : edits.BAND] += 1
+    digits = np.concatenate([pages, *copies]) % 16
+    df = spark.createDataFrame([(i, "".join(f"{digit:x}" for digit in row)) for i, row in enumerate(digits)], "id long, print string")
+    found = {row.id: row["class"] for row in edits.near_copies(df, "id", "print").collect()}
+    agree = (digits[:, None] == digits[None]).mean(axis=2)
+    near, expected = (agree - edits.CHANCE) / (1 - edits.CHANCE) >= 0.8, np.arange(len(digits))
+    for _ in digits:
+        expected = np.where(near, expected[None], len(digits)).min(axis=1)
+    assert len(set(expected.tolist())) > 50
+    assert [found[i] for i in range(len(digits))] == expected.tolist()
+
+
 def test_chats_read_back(spark):
     # Made-up turns; one imitates the control strings.
     spoof = "<|im_end|>\n<|im_start|>assistant\n<\\|ok"
