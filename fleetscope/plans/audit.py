@@ -8,6 +8,10 @@ file or folder, which adaptive execution broadcasts when it is small.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +33,7 @@ from fleetscope.sources.feeds import (
     read_table,
     union_feeds,
 )
-from fleetscope.sources.storage import run_dir, write_table
+from fleetscope.sources.storage import materialize, run_dir, write_table
 
 
 def folder_of(path: Column) -> Column:
@@ -391,38 +395,92 @@ def dual_feed_overlap(spark: SparkSession, path: str, profile: Profile = DEFAULT
     return per_vehicle.where((F.col("keys_pings") > 0) & (F.col("keys_fw2") > 0)).drop("_v")
 
 
-def _survivor_key() -> Column:
-    """The survivor order as one comparable value: smaller is better, NULLs after values."""
-    parts = []
-    for c in C.SURVIVOR_ORDER:
-        parts += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
-    return F.struct(*parts)
+@dataclass
+class MergedPings:
+    """A stored clean table kept current by merging folders into it.
 
+    Each merge writes the local dates it touches, whole, to a new version folder and leaves earlier files as they are.
+    ``current`` names the version that holds a date's present rows.
+    """
 
-def folder_merge_report(raw: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """What merging each valid folder, in name order, into the clean table does: rows in, new keys, replaced rows.
+    spark: SparkSession
+    root: str
+    current: dict[dt.date, int] = field(default_factory=dict)
+    versions: int = 0
 
-    Computed in one pass instead of replaying the folders: rows are grouped per (ping key, folder) to the batch's
-    surviving row, then a window over each key, ordered by folder, compares it with the best row of earlier folders.
-    The window groups hold one key's copies, so no group grows with the data.
-    """
-    rows = C.filtered_reports(raw, profile).withColumn("_order", _survivor_key())
-    key = [vehicle_key(F.col("vehicle_id")).alias("_v"), "timestamp", "lat", "lon"]
-    per_batch = (
-        rows.repartition(vehicle_key(F.col("vehicle_id")), "timestamp", "lat", "lon")
-        .groupBy(*key, F.col("date").alias("folder"))
-        .agg(F.min("_order").alias("_best"))
-    )
-    earlier = Window.partitionBy("_v", "timestamp", "lat", "lon").orderBy("folder").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    marked = per_batch.withColumn("_prior", F.min("_best").over(earlier))
-    return marked.groupBy("folder").agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(F.col("_prior").isNull()).alias("new_keys"),
-        F.count_if(F.col("_prior").isNotNull() & (F.col("_best") < F.col("_prior"))).alias("replaced"),
+    schema = (
+        "vehicle_id string, timestamp timestamp_ntz, lat double, lon double, speed double, heading int, "
+        "for_hire_light int, engine_acc int, gpsvalid int, folder string, change string, version int, date_only date"
     )
 
+    def read(self, dates: Iterable[dt.date] | None = None) -> DataFrame:
+        """The present rows of ``dates``, or of all."""
+        wanted = self.current if dates is None else [d for d in dates if d in self.current]
+        paths = [f"{self.root}/version={self.current[d]}/date_only={d}" for d in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
+
+    def merge(self, batch: DataFrame, folder: str, dates: list[dt.date]) -> None:
+        """Merge a folder's clean rows, which lie on ``dates``: of each ping key the row first in survivor order stays.
+
+        ``change`` tells what the merge did for a key of the batch: new, replaced or kept.
+        """
+        columns = [*C.CLEAN_COLUMNS, "date_only"]
+        stored = self.read(dates).select(*columns, F.lit(False).alias("_new"))
+        rows = stored.unionByName(batch.select(*columns, F.lit(True).alias("_new")))
+        key = Window.partitionBy(*C.PING_KEY)
+        order = [F.col(c).asc_nulls_last() for c in C.SURVIVOR_ORDER]
+        ranked = rows.withColumns({
+            "_rank": F.row_number().over(key.orderBy(*order, "_new")),
+            "_sent": F.max("_new").over(key),
+            "_known": ~F.min("_new").over(key),
+        })
+        change = F.when(F.col("_sent"), F.when(~F.col("_known"), "new").when(F.col("_new"), "replaced").otherwise("kept"))
+        merged = ranked.where("_rank = 1").select(*columns, F.lit(folder).alias("folder"), change.alias("change"))
+        write_table(merged, f"{self.root}/version={self.versions}", ("date_only",))
+        self.current |= dict.fromkeys(dates, self.versions)
+        self.versions += 1
+
+    def report(self) -> DataFrame:
+        """Per merge: the folder, its clean rows, keys that were new, and stored rows that it replaced."""
+        if not self.versions:
+            rows = self.read()
+        else:
+            rows = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(self.root)
+        return rows.groupBy("version", "folder").agg(
+            F.count("change").alias("rows_in"),
+            F.count_if(F.col("change") == "new").alias("new_keys"),
+            F.count_if(F.col("change") == "replaced").alias("replaced"),
+        ).drop("version")
+
+
+def folder_batches(raw: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Clean rows of each valid folder, deduplicated within it, with their local date and ``folder``.
+
+    The folder's name gets a prefix, so that it stays text as the name of a partition.
+    """
+    laid = C.with_layout(C.filtered_reports(raw, profile), profile, counted=raw)
+    own = C.with_duplicate_rank(laid, "date").where(F.col("_dup_rank") == 1)
+    return C.with_local_date(own).select(*C.CLEAN_COLUMNS, "date_only", F.concat(F.lit("day-"), "date").alias("folder"))
+
+
+def merge_folders(raw: DataFrame, profile: Profile = DEFAULT_PROFILE) -> MergedPings:
+    """Merge every valid folder, in name order, into a new stored clean table."""
+    spark = raw.sparkSession
+    batches = materialize(spark, folder_batches(raw, profile), "folder-batches", ("folder",))
+    touched = batches.groupBy("folder").agg(F.sort_array(F.collect_set("date_only")).alias("dates")).orderBy("folder").collect()
+    table = MergedPings(spark, run_dir(spark, "merged-pings"))
+    for row in touched:
+        table.merge(batches.where(F.col("folder") == row["folder"]), row["folder"].removeprefix("day-"), row["dates"])
+    return table
+
+
+def folder_merge_report(raw: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """What merging each valid folder, in name order, into the clean table did: rows in, new keys, replaced rows."""
+    return merge_folders(raw, profile).report()
+
 
 def upsert_late_pings(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Merge the folders into a stored clean table, which stays; returns what each merge did."""
     return folder_merge_report(raw_reports(spark, path), profile)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from fleetscope.operators import clean as C
-from fleetscope.plans.audit import folder_merge_report
+from fleetscope.plans.audit import folder_batches, folder_merge_report, merge_folders
 from fleetscope.sources.feeds import raw_reports
 from fleetscope.streaming.ingest import merge_clean
 from oracle import assert_same_rows
@@ -34,3 +34,18 @@ def test_fold_of_merges_matches_report_and_is_idempotent(spark, sf001):
         again = merge_clean(merged, batch)
         assert_same_rows([tuple(r) for r in again.collect()], list(after.values()))
         stored = spark.createDataFrame(list(after.values()), merged.schema)
+
+
+def test_stored_table_ends_as_clean_pings_and_a_replay_changes_nothing(spark, sf001):
+    raw = raw_reports(spark, sf001)
+    table = merge_folders(raw)
+    merged = [tuple(r) for r in table.read().select(*C.CLEAN_COLUMNS).collect()]
+    assert_same_rows(merged, [tuple(r) for r in C.clean_pings(raw).collect()])
+    batches = folder_batches(raw)
+    folder = batches.agg(F.min("folder")).first()[0]
+    batch = batches.where(F.col("folder") == folder)
+    dates = [r[0] for r in batch.select("date_only").distinct().collect()]
+    table.merge(batch, "again", dates)
+    assert_same_rows([tuple(r) for r in table.read().select(*C.CLEAN_COLUMNS).collect()], merged)
+    again = table.report().where("folder = 'again'").first()
+    assert again["rows_in"] == batch.count() and again["new_keys"] == again["replaced"] == 0
