@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetscope.llm import chat, edits, language, mixing, neighbours, packing, repeats, sharding, simhash, toxicity
+from fleetscope.llm import chat, dialogues, edits, language, mixing, negatives, neighbours, packing, quality, repeats, sharding, simhash, toxicity
 from fleetscope.llm.batches import id_remainder
 from fleetscope.sources.storage import materialize
 
@@ -136,3 +136,23 @@ def edit_likeness(chained: DataFrame) -> DataFrame:
         edits.likeness("fingerprint", "following").alias("near_next"),
         "class",
     )
+
+
+def repair_digests(turns: DataFrame, every: DataFrame) -> DataFrame:
+    """What the repair of each conversation found and did; conversations of ``every`` without turns left have zeros."""
+    found = dialogues.audits(turns, "conv_id", "turn", "role", "text").withColumnRenamed("id", "conv_id")
+    filled = {name: F.coalesce(name, F.lit(0).cast("long")) for name in dialogues.FIGURES}
+    filled |= {"audit": F.coalesce("audit", F.lit("")), "repaired_sha256": F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256))}
+    return every.select("conv_id").distinct().join(found, "conv_id", "left").withColumns(filled)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures of every document, and whether it meets the fixed rules and the limits of its language and source."""
+    found = quality.judge(table(spark, folder, "documents"), "doc_id", "text", "lang", "source").withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "outlying")
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """The ten hardest negatives of every hundredth whole-number vector for each of its five nearest of the same label."""
+    found = negatives.hard_negatives(vectors, "vec_id", "embedding", "label", F.col("vec_id") % 100 == 0)
+    return found.withColumns({name: F.col(name).cast("long") for name in ("positive_score", "negative_score")})
