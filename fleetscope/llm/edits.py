@@ -213,7 +213,7 @@ def near_links(distinct: DataFrame, least: float) -> DataFrame:
 
 
 def with_classes(prints: DataFrame, id_column: str, print_column: str, least: float = 0.8) -> DataFrame:
-    """``prints`` with a column ``class``: the smallest id that near copies lead to.
+    """``prints`` with a column ``class``, which replaces one of that name: the smallest id that near copies lead to.
 
     Near copies are fingerprints that agree in a whole band and have a likeness of ``least`` or more. Rows without a
     fingerprint or an id get their own id. ``prints`` is read several times, so it should be a stored table.
@@ -222,7 +222,7 @@ def with_classes(prints: DataFrame, id_column: str, print_column: str, least: fl
     distinct = materialize(prints.sparkSession, known.groupBy("print").agg(F.min("id").alias("node")), "distinct-prints")
     named = distinct.join(connected_components(near_links(distinct, least)), "node", "left")
     named = named.select(F.col("print").alias(print_column), F.coalesce("component", "node").alias("class"))
-    return prints.join(named, print_column, "left").withColumn("class", F.coalesce("class", id_column))
+    return prints.drop("class").join(named, print_column, "left").withColumn("class", F.coalesce("class", id_column))
 
 
 def near_copies(prints: DataFrame, id_column: str, print_column: str, least: float = 0.8) -> DataFrame:

@@ -114,8 +114,10 @@ def mix(
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column)), 12) + 0.5) / 2**52
     key = F.col(source_column).alias("source")
     sized = docs.select(F.col(id_column).alias("id"), key, word_count(F.col(text_column)).alias("size"), draw.alias("draw"))
-    chosen = choices(materialize(docs.sparkSession, sized, "mix-sizes"), weights, share, most).withColumnRenamed("source", "_source")
-    rows = docs.withColumn("size", word_count(F.col(text_column))).join(chosen, F.col(source_column).eqNullSafe(F.col("_source")))
-    wins = (F.col("chance") > 0) & (F.col("size") > 0) & (odds_quotient(draw, F.col("chance")) <= F.col("limit"))
-    extra = (wins | F.coalesce(F.col(id_column) == F.col("last"), F.lit(False))).cast("long")
-    return rows.select(*[F.col(c) for c in docs.columns], "size", "source_size", "target", (F.col("certain") + extra).alias("copies"))
+    chosen = choices(materialize(docs.sparkSession, sized, "mix-sizes"), weights, share, most)
+    # In one column, those of the table can't clash with the plan's.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), word_count(F.col(text_column)).alias("size"), draw.alias("draw"))
+    rows = rows.join(chosen, F.col("row")[source_column].eqNullSafe(F.col("source")))
+    wins = (F.col("chance") > 0) & (F.col("size") > 0) & (odds_quotient(F.col("draw"), F.col("chance")) <= F.col("limit"))
+    extra = (wins | F.coalesce(F.col("id") == F.col("last"), F.lit(False))).cast("long")
+    return rows.select("row.*", "size", "source_size", "target", (F.col("certain") + extra).alias("copies"))

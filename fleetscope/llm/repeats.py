@@ -241,15 +241,17 @@ def with_repeats(docs: DataFrame, id_column: str, text_column: str, crowd: int =
     asked = once.groupBy(F.col("at.id").alias("id")).agg(F.collect_list(ask).alias("asked"))
     wanted = settled.join(asked, "id", "full").select(F.col("id").alias("_key"), "settled", "asked")
 
-    kept = docs.drop("repeats")
-    joined = kept.join(wanted.hint("shuffle_hash"), kept[id_column] == F.col("_key"), "left")
-    asking = joined.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), "asked")
+    # In one column, those of the table can't clash with the ones added here.
+    kept = docs.drop("repeats").select(F.struct("*").alias("row"))
+    own_id = F.col("row")[id_column]
+    joined = kept.join(wanted.hint("shuffle_hash"), own_id == F.col("_key"), "left")
+    asking = joined.select(own_id.alias("id"), F.col("row")[text_column].alias("text"), "asked")
     ranges = merged_ranges(cut_stretches(asking, crowded=False)).union(counted_ranges(cut_stretches(asking, crowded=True)))
     more = ranges.groupBy(F.col("id").alias("_own")).agg(F.collect_list(F.struct("start", "stop")).alias("more"))
-    whole = joined.join(more.hint("shuffle_hash"), kept[id_column] == F.col("_own"), "left")
+    whole = joined.join(more.hint("shuffle_hash"), own_id == F.col("_own"), "left")
     none = F.array().cast("array<struct<start:bigint,stop:bigint>>")
     every = F.concat(F.coalesce("settled", none), F.coalesce("more", none))
-    return whole.select(*[kept[c] for c in kept.columns], join_ranges(every).alias("repeats"))
+    return whole.select("row.*", join_ranges(every).alias("repeats"))
 
 
 @F.arrow_udf(T.ArrayType(T.StructType().add("start", T.LongType()).add("stop", T.LongType())))

@@ -17,6 +17,8 @@ from fleetscope.sources.storage import materialize
 #: Bits of a key that each round of counting resolves, and rounds for each of the two parts of the key.
 DIGIT, ROUNDS = 12, 5
 BITS = DIGIT * ROUNDS
+#: Share of a shard by which a boundary may be off before it splits the copies of a text.
+SPLIT_ABOVE = 0.2
 #: Documents that one task numbers.
 BLOCK_ROWS = 20_000
 
@@ -28,8 +30,8 @@ def key_part(column: str | Column) -> Column:
 def splitters(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[int, int]]:
     """Keys (text part, id part) at which shards 1, 2, ... begin, for ``keys`` (major, minor, size).
 
-    Each round brings at most (shards - 1) * 2^DIGIT sums to the driver. A boundary is placed between two texts when
-    that is near enough, so copies of a text stay in one shard unless they outweigh ``tolerance`` of it.
+    Each round brings at most (shards - 1) * 2^DIGIT sums to the driver. Boundaries lie between two texts, so copies of
+    a text stay in one shard, unless that would put a boundary off by more than SPLIT_ABOVE of a shard.
     """
     total = keys.agg(F.sum("size")).first()[0] or 0
     near = tolerance * total / shards
@@ -61,7 +63,9 @@ def splitters(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[int,
                     below += size
                     continue
                 before, after = goal - below, below + size - goal
-                if min(before, after) <= near or level == 2 * ROUNDS:
+                # Once all digits of its first part are fixed, a key stands for one text.
+                enough = max(near, SPLIT_ABOVE * total / shards) if level == ROUNDS else near
+                if min(before, after) <= enough or level == 2 * ROUNDS:
                     edge = value if before <= after else value + 1
                     found[j] = boundary(at, edge, level)
                 else:
@@ -92,9 +96,10 @@ def boundary(at: int | str, edge: int, level: int) -> tuple[int, int]:
 def shard(docs: DataFrame, id_column: str, text_column: str, shards: int = 24, tolerance: float = 0.002) -> DataFrame:
     """``docs`` with columns size, shard (from 0) and slot (gapless from 0 in each shard).
 
-    A document's size is its UTF-8 bytes plus 8; a null text has none. Shards differ from equal bytes by ``tolerance`` of
-    a shard on either side, or by one document. Rows equal in id and text stay together. Columns of these names are replaced, all
-    others stay.
+    A document's size is its UTF-8 bytes plus 8; a null text has none. Rows with equal texts stay in one shard; only a text
+    whose copies would put a boundary off by more than SPLIT_ABOVE of a shard is split, and then rows equal in id too stay
+    together. Otherwise boundaries are off by ``tolerance`` of a shard or by one text. Columns of these names are
+    replaced, all others stay.
     """
     spark = docs.sparkSession
     docs = docs.drop("size", "shard", "slot")
@@ -113,8 +118,8 @@ def shard(docs: DataFrame, id_column: str, text_column: str, shards: int = 24, t
     counts = placed(keys.withColumnsRenamed({"major": "_major", "minor": "_minor"})).groupBy("shard", "_block").agg(F.count("*").alias("rows"))
     before = F.sum("rows").over(Window.partitionBy("shard").orderBy("_block")) - F.col("rows")
     starts = counts.select("shard", "_block", before.alias("_before"))
-    rows = placed(docs.withColumn("size", size).withColumn("_major", major).withColumn("_minor", minor))
+    rows = placed(docs.select(F.struct("*").alias("row"), size.alias("size"), major.alias("_major"), minor.alias("_minor")))
     order = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("_major", "_minor"))
     numbered = rows.withColumn("_order", order).join(starts, ["shard", "_block"])
     slot = (F.col("_before") + F.col("_order") - 1).cast("long")
-    return numbered.select(*[F.col(c) for c in docs.columns], "size", "shard", slot.alias("slot"))
+    return numbered.select("row.*", "size", "shard", slot.alias("slot"))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 from array import array
+from collections.abc import Iterable
+from itertools import chain, islice
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-#: Words remembered before the store starts afresh, which bounds a task's memory.
-REMEMBERED = 800_000
+#: Words remembered before half of them are forgotten, which bounds a worker's store to about 80 MB.
+REMEMBERED = 400_000
 #: Visible ASCII and Latin letters without combining marks: their case folding and classes are the same everywhere.
 PLAIN = regex.compile("[!-~¡-įı-ɏ]+")
 
@@ -26,7 +28,8 @@ class WordTokens:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does, for tokenizers that drop white space.
 
     Such a tokenizer treats the parts between blanks independently, so each distinct part is encoded once and its ids
-    are copied from then on. Parts with characters outside PLAIN go through the tokenizer itself.
+    are copied from then on. Parts with characters outside PLAIN go through the tokenizer itself; all others are put
+    together from the ids of their words.
     """
 
     def __init__(self, definition: str) -> None:
@@ -34,48 +37,72 @@ class WordTokens:
         self.model = self.tokenizer.model
         self.letters = byte_letters()
         split = self.tokenizer.pre_tokenizer.__getstate__().decode()
-        self.pattern = regex.compile(split_pattern(split))
-        self.clear()
-
-    def clear(self) -> None:
-        self.known: dict[str, int] = {"": 0}
-        self.ids, self.ends = array("i"), array("q", [0, 0])
-
-    def learn(self, part: str) -> int:
-        if PLAIN.fullmatch(part) and "<|" not in part:
-            words = self.pattern.findall(part.lower())
-            if words == [part]:
-                written = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
-                own = array("i", [token.id for token in self.model.tokenize(written)])
-            else:
-                own = array("i")
-                for word in words:
-                    at = self.known[word] if word in self.known else self.learn(word)
-                    own += self.ids[self.ends[at] : self.ends[at + 1]]
-        else:
-            own = array("i", self.tokenizer.encode(part, add_special_tokens=False).ids)
-        self.ids.extend(own)
+        self.pattern = regex.compile(split_pattern(split) + r"|\n")
+        # The first entry, a line break, has no ids; it parts the words of different parts.
+        self.known: dict[str, int] = {"\n": 0, "": 1}
+        self.ids, self.ends = array("i"), array("q", [0, 0, 0])
+
+    def forget(self) -> None:
+        """Keep the earlier half of the store: common words are met first."""
+        kept = len(self.known) // 2
+        self.known = dict(islice(self.known.items(), kept))
+        del self.ends[kept + 1 :]
+        del self.ids[self.ends[-1] :]
+
+    def remember(self, part: str, ids: list[int]) -> None:
+        self.known[part] = len(self.known)
+        self.ids.extend(ids)
         self.ends.append(len(self.ids))
-        at = self.known[part] = len(self.ends) - 2
-        return at
+
+    def learn_words(self, words: Iterable[str]) -> None:
+        """Lower-case words that the tokenizer does not split before it looks for known pieces."""
+        for word in words:
+            written = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            self.remember(word, [token.id for token in self.model.tokenize(written)])
+
+    def learn(self, parts: set[str]) -> None:
+        mixed = []
+        for part in parts:
+            if not (part.isascii() and part.isprintable() or PLAIN.fullmatch(part)) or "<|" in part:
+                self.remember(part, self.tokenizer.encode(part, add_special_tokens=False).ids)
+            elif not (part.isalpha() and part == part.lower()):
+                mixed.append(part)
+        self.learn_words(part for part in parts.difference(self.known) if part.isalpha() and part == part.lower())
+        if not mixed:
+            return
+        words = self.pattern.findall("\n".join(mixed).lower())
+        self.learn_words(set(words).difference(self.known))
+        own = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        ids, sizes = self.copied(own)
+        stops = np.append(np.cumsum(sizes)[own == 0], len(ids)) + len(self.ids)
+        fresh = [part not in self.known for part in mixed]
+        if not all(fresh):
+            starts = np.append(len(self.ids), stops[:-1])
+            lengths = (stops - starts)[fresh]
+            ids = ids[np.repeat(fresh, stops - starts)]
+            stops, mixed = np.cumsum(lengths) + len(self.ids), [part for part, new in zip(mixed, fresh, strict=True) if new]
+        self.known.update(zip(mixed, range(len(self.known), len(self.known) + len(mixed)), strict=True))
+        self.ids.frombytes(ids.tobytes())
+        self.ends.frombytes(stops.astype(np.int64).tobytes())
+
+    def copied(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known parts, end to end, and how many each has."""
+        ends = np.array(self.ends, np.int64)
+        starts, sizes = ends[parts], ends[parts + 1] - ends[parts]
+        stops = np.cumsum(sizes)
+        return np.array(self.ids, np.int32)[np.arange(stops[-1] if len(stops) else 0) + np.repeat(starts - stops + sizes, sizes)], sizes
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if not texts:
+            return []
         if len(self.known) > REMEMBERED:
-            self.clear()
-        known, learn, found = self.known, self.learn, []
-        for text in texts:
-            parts = text.replace("\n", " ").split(" ")
-            try:
-                found.append(np.array([known[part] for part in parts], np.int64))
-            except KeyError:
-                found.append(np.array([known[part] if part in known else learn(part) for part in parts], np.int64))
-        ids, ends = np.array(self.ids, np.int32), np.array(self.ends, np.int64)
-        out = []
-        for own in found:
-            starts, sizes = ends[own], ends[own + 1] - ends[own]
-            stops = np.cumsum(sizes)
-            out.append(ids[np.arange(stops[-1]) + np.repeat(starts - stops + sizes, sizes)])
-        return out
+            self.forget()
+        parts = [text.replace("\n", " ").split(" ") for text in texts]
+        self.learn(set().union(*parts).difference(self.known))
+        found = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64)
+        ids, sizes = self.copied(found)
+        ends = np.cumsum(sizes)[np.cumsum([len(own) for own in parts]) - 1]
+        return np.split(ids, ends[:-1])
 
 
 def split_pattern(definition: str) -> str:

@@ -22,8 +22,10 @@ from fleetscope.llm.batches import bounded_sample, flat_text, map_text
 BUCKETS = 1 << 18
 LATENT = 4
 THRESHOLD = 0.3
-#: Standard deviations from chance at which a term takes part in the training.
-TELLING = 3.0
+#: Standard deviations from chance at which a term takes part in the training, alone or for its pair with another.
+TELLING, TELLING_PAIR = 3.0, 6.0
+#: Terms, the commonest of those that tell nothing alone, whose pairs are counted.
+PAIRED = 2048
 #: Letters in lower case, everything else in ASCII a blank; bytes of other scripts stay as they are.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -93,8 +95,8 @@ def train(
 ) -> FactorizationMachine | None:
     """Fit on at most ``sample_rows`` documents with a 0/1 label; None when there are none.
 
-    Only telling terms take part, those that labelled texts hold more or less often than chance allows. The weights of
-    all others would merely store the labels of single documents.
+    Only telling terms take part: those that texts of label 1 hold more or less often than chance allows, and common ones
+    for which that is true of a pair. The weights of all others would merely store the labels of single documents.
     """
     rows = labelled.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")
@@ -113,21 +115,41 @@ def train(
         return None
     texts = [np.frombuffer(row.features, np.int32) for row in got]
     targets = np.array([row.label for row in got], np.float64)
-    telling = np.abs(label_score(texts, targets)) >= TELLING
+    telling = telling_terms(texts, targets)
     machine = FactorizationMachine()
     machine.table[~telling] = 0
     machine.fit([own[telling[own]] for own in texts], targets)
     return machine
 
 
-def label_score(texts: list[np.ndarray], targets: np.ndarray) -> np.ndarray:
-    """Per feature, how many standard deviations its count in texts of label 1 lies from what chance gives."""
-    total = np.bincount(np.concatenate(texts), minlength=BUCKETS)
-    own = np.bincount(np.concatenate([texts[i] for i in np.flatnonzero(targets)] or [np.zeros(0, np.int32)]), minlength=BUCKETS)
-    share = targets.mean()
+def deviations(own: np.ndarray, total: np.ndarray, share: float) -> np.ndarray:
+    """How many standard deviations counts in texts of label 1 lie from what chance gives."""
     return (own - total * share) / np.sqrt(np.maximum(total * share * (1 - share), 1))
 
 
+def telling_terms(texts: list[np.ndarray], targets: np.ndarray) -> np.ndarray:
+    """Which features tell something of the label, alone or in a pair of two that tell nothing alone."""
+    share, none = targets.mean(), np.zeros(0, np.int32)
+    total = np.bincount(np.concatenate(texts), minlength=BUCKETS)
+    own = np.bincount(np.concatenate([texts[i] for i in np.flatnonzero(targets)] or [none]), minlength=BUCKETS)
+    telling = np.abs(deviations(own, total, share)) >= TELLING
+    common = np.argsort(np.where(telling, 0, -total), kind="stable")[:PAIRED]
+    place = np.full(BUCKETS, -1)
+    place[common] = np.arange(len(common))
+    both, toxic = np.zeros((2, len(common), len(common)), np.float32)
+    for at in range(0, len(texts), 1000):
+        held = np.zeros((len(texts[at : at + 1000]), len(common)), np.float32)
+        for row, features in zip(held, texts[at : at + 1000], strict=True):
+            known = place[features]
+            row[known[known >= 0]] = 1
+        both += held.T @ held
+        held = held[targets[at : at + 1000] > 0]
+        toxic += held.T @ held
+    np.fill_diagonal(toxic, both.diagonal() * share)
+    telling[common[(np.abs(deviations(toxic, both, share)) >= TELLING_PAIR).any(axis=1)]] = True
+    return telling
+
+
 def scorer(spark: SparkSession, machine: FactorizationMachine | None) -> Callable[[Column], Column]:
     """A column function from whole texts to how likely they are toxic, from 0 to 1.
 

@@ -247,3 +247,44 @@ def test_empty_tables_give_empty_results(spark):
     assert packing.pack(docs, "id", "text", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
     vectors = spark.createDataFrame([], "id long, v array<double>")
     assert neighbours.nearest(vectors, "id", "v", F.lit(True)).count() == 0
+
+
+def test_toxicity_learns_pairs(spark):
+    rng = random.Random(6)
+    # Made up: a text is toxic when it holds both words of a pair; every word alone is as common in clean ones.
+    rows = []
+    for i in range(1500):
+        insult, group = rng.choice(["grob", "gram"]), rng.choice(["nord", "sued"])
+        rows.append((i, " ".join([insult, group, *rng.choices([f"w{k}" for k in "abcdefghijklmnop"], k=6)]), int((insult == "grob") == (group == "nord"))))
+    df = spark.createDataFrame(rows, "id long, text string, toxic int")
+    machine = toxicity.train(df.where("id % 3 > 0"), "id", "text", "toxic")
+    found = {row.id: row.predicted for row in toxicity.score(df, machine, "id", "text").collect()}
+    assert np.mean([found[i] == rows[i][2] for i in range(0, 1500, 3)]) > 0.95
+
+
+def test_a_pair_adds_the_product_of_its_latent_vectors():
+    machine = toxicity.FactorizationMachine()
+    rng = np.random.default_rng(2)
+    machine.table[:] = rng.normal(size=machine.table.shape)
+    texts = [[3, 8, 1000], [], [77], [5, 6]]
+    sizes = np.array([len(own) for own in texts])
+    raw = machine.raw(np.array([x for own in texts for x in own]), np.cumsum(sizes) - sizes, sizes)
+    for own, score in zip(texts, raw, strict=True):
+        pairs = sum(machine.table[a, 1:] @ machine.table[b, 1:] for i, a in enumerate(own) for b in own[:i])
+        assert abs(score - sum(machine.table[a, 0] for a in own) - pairs / max(1, len(own))) < 1e-4
+
+
+def test_copies_stay_in_one_shard(spark):
+    texts = [f"copied text {k} " * (1 + k % 9) for k in range(100) for _ in range(30)] + ["a crowd of copies"] * 20_000
+    found = sharding.shard(rows_of(spark, texts), "id", "text", shards=24).groupBy("text").agg(F.countDistinct("shard").alias("shards"), F.count("*").alias("n")).collect()
+    assert {row.n for row in found if row.shards > 1} == {20_000}
+
+
+def test_clashing_columns_stay(spark, texts):
+    names = ["chance", "certain", "limit", "last", "draw", "row", "asked", "more", "settled", "_key", "_own", "_major", "_block", "_order", "part"]
+    docs = rows_of(spark, texts).select("id", "text", "source", *[F.lit(name).alias(name) for name in names])
+    for found in (mixing.mix(docs, "id", "text", "source"), repeats.with_repeats(docs, "id", "text"), sharding.shard(docs, "id", "text", shards=3)):
+        rows = found.select(names).collect()
+        assert len(rows) == len(texts) and all(list(row) == names for row in rows)
+    prints = docs.select("id", F.lit("x").alias("class"), "source", "row", F.repeat(F.lit("a"), F.lit(edits.SLOTS)).alias("print"))
+    assert {row["class"] for row in edits.with_classes(prints, "id", "print").collect()} == {0}
