@@ -400,7 +400,8 @@ class MergedPings:
     """A stored clean table kept current by merging folders into it.
 
     Each merge writes the local dates it touches, whole, to a new version folder and leaves earlier files as they are.
-    ``current`` names the version that holds a date's present rows.
+    ``current`` names the version that holds a date's present rows: the latest complete one with that date, which is how
+    :meth:`open` finds them again.
     """
 
     spark: SparkSession
@@ -413,6 +414,21 @@ class MergedPings:
         "for_hire_light int, engine_acc int, gpsvalid int, folder string, change string, version int, date_only date"
     )
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> MergedPings:
+        """The table stored at ``root``, by this session or another; merges that were cut short are passed over."""
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+        def found(inner: str) -> list[list[str]]:
+            return [status.getPath().toString().split("/") for status in fs.globStatus(path(f"{root}/{inner}")) or []]
+
+        complete = {int(parts[-2].split("=")[1]) for parts in found("version=*/_SUCCESS")}
+        days = sorted((int(parts[-2].split("=")[1]), dt.date.fromisoformat(parts[-1].split("=")[1])) for parts in found("version=*/date_only=*"))
+        current = {day: version for version, day in days if version in complete}
+        started = [int(parts[-1].split("=")[1]) for parts in found("version=*")]
+        return cls(spark, root, current, max(started, default=-1) + 1)
+
     def read(self, dates: Iterable[dt.date] | None = None) -> DataFrame:
         """The present rows of ``dates``, or of all."""
         wanted = self.current if dates is None else [d for d in dates if d in self.current]

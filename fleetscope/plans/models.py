@@ -12,15 +12,17 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetscope.functions.geo import great_circle_km
 from fleetscope.functions.timeparse import epoch_to_ntz
 from fleetscope.operators import daily as D
-from fleetscope.operators.clean import vehicle_key
+from fleetscope.operators.clean import LAYOUT, TRAJECTORY_ORDER, stored_metro, vehicle_key
+from fleetscope.operators.features import enrich
 from fleetscope.plans.stages import enriched
 from fleetscope.profile import DEFAULT_PROFILE, Profile
-from fleetscope.sources.feeds import folder_date, folder_is_valid, raw_reports
+from fleetscope.sources.feeds import folder_date, folder_is_valid, raw_reports, read_table, standardize_feed
 from fleetscope.sources.storage import checkpointed
 
 ANOMALY_FEATURES = (
@@ -84,6 +86,9 @@ def vehicle_anomaly_scores(spark: SparkSession, path: str, profile: Profile = DE
     return anomaly_scores(vehicle_day_features(enriched(spark, path, profile)))
 
 
+#: How the taxi drives around a ping: over the pings up to DRIVING_SPAN before and after it.
+MOTION_INPUTS = ("mean_speed", "moving_share", "mean_turn", "straightness")
+DRIVING_SPAN = 6
 CLASSIFIER_INPUTS = (
     "speed",
     "is_moving",
@@ -98,9 +103,33 @@ CLASSIFIER_INPUTS = (
     "airport_km",
     "stop_duration_min",
     "calculated_speed_kmh",
+    *MOTION_INPUTS,
 )
 
 
+def pilot_pings(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Metro pings of the pilot feed with every feature; the feed has no folders, so each report's own day stands for one."""
+    raw = read_table(spark, path, "pings_fw3")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("timestamp") / 86400).cast("int"))
+    raw = standardize_feed(raw.withColumn("date", day.cast("string")), "pings_fw3")
+    return add_driving(enrich(stored_metro(raw, profile), profile))
+
+
+def add_driving(pings: DataFrame) -> DataFrame:
+    """Add MOTION_INPUTS; the neighbours of a ping are looked for within its slice of the trajectory."""
+    order = Window.partitionBy(*LAYOUT).orderBy(*TRAJECTORY_ORDER)
+    near = order.rowsBetween(-DRIVING_SPAN, DRIVING_SPAN)
+    turned = F.coalesce(F.abs(F.pmod(F.col("heading") - F.lag("heading").over(order) + 540, F.lit(360)) - 180), F.lit(0))
+    across = great_circle_km(F.first("lat").over(near), F.first("lon").over(near), F.last("lat").over(near), F.last("lon").over(near))
+    driven = F.sum("distance_traveled_km").over(near)
+    return pings.withColumn("_turn", turned.cast("double")).withColumns({
+        "mean_speed": F.avg("speed").over(near),
+        "moving_share": F.avg("is_moving").over(near),
+        "mean_turn": F.avg("_turn").over(near),
+        "straightness": F.when(driven > 0, F.least(F.lit(1.0), across / driven)).otherwise(0.0),
+    }).drop("_turn")
+
+
 def classifier_frame(pings: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Features that do not read the roof light, the label (hired when the light is known) and a stable split key."""
     hour = F.col("hour").cast("double") * (2 * 3.141592653589793 / 24)
@@ -120,6 +149,7 @@ def classifier_frame(pings: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Da
         F.least(*[F.col(f"distance_to_{a}_km") for a in profile.airports]).alias("airport_km"),
         (F.col("stop_duration") / 60.0).alias("stop_duration_min"),
         F.coalesce("calculated_speed_kmh", F.lit(0.0)).alias("calculated_speed_kmh"),
+        *MOTION_INPUTS,
         F.when(F.col("for_hire_light").isNotNull(), F.col("is_hired").cast("double")).alias("label"),
         (F.pmod(F.xxhash64(vehicle_key(F.col("vehicle_id"))), F.lit(5)) == 0).alias("held_out"),
     )
@@ -134,8 +164,8 @@ def fit_hired_classifier(frame: DataFrame):
 
 
 def hired_classifier_evaluation(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Held-out accuracy and area under ROC on vehicles kept out of training, beside the majority-class accuracy."""
-    frame = checkpointed(spark, classifier_frame(enriched(spark, path, profile), profile))
+    """Held-out accuracy and area under ROC on pilot taxis kept out of training, beside the majority-class accuracy."""
+    frame = checkpointed(spark, classifier_frame(pilot_pings(spark, path, profile), profile))
     assembler, model = fit_hired_classifier(frame)
     test = model.transform(assembler.transform(frame.where(F.col("label").isNotNull() & F.col("held_out"))))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(test)
@@ -151,8 +181,8 @@ def hired_classifier_evaluation(spark: SparkSession, path: str, profile: Profile
 
 
 def hired_state_classifier(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Predicted hire state of every metro ping whose roof-light signal is missing."""
-    frame = checkpointed(spark, classifier_frame(enriched(spark, path, profile), profile))
+    """Predicted hire state of every metro ping of the pilot feed whose roof-light signal is missing."""
+    frame = checkpointed(spark, classifier_frame(pilot_pings(spark, path, profile), profile))
     assembler, model = fit_hired_classifier(frame)
     missing = model.transform(assembler.transform(frame.where(F.col("label").isNull())))
     return missing.select(

@@ -17,7 +17,7 @@ from fleetscope.operators import daily as D
 from fleetscope.operators import features as X
 from fleetscope.profile import DEFAULT_PROFILE, Profile
 from fleetscope.sources.feeds import raw_reports
-from fleetscope.sources.storage import laid_out, materialize
+from fleetscope.sources.storage import laid_out, run_dir, write_table
 
 KEY = list(C.PING_KEY)
 
@@ -65,11 +65,13 @@ def located(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE)
 
 
 def clean_pings(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Both feeds cleaned and deduplicated; the table is written to the shared store and read back.
+    """Both feeds cleaned and deduplicated; the table is written to the shared store, where it stays, and read back.
 
     Raises ValueError when no row survives the folder and time rules, which means no usable folder was loaded.
     """
-    table = materialize(spark, C.clean_pings(raw_reports(spark, path), profile), "clean_pings")
+    target = run_dir(spark, "clean_pings")
+    write_table(C.clean_pings(raw_reports(spark, path), profile), target)
+    table = spark.read.parquet(target)
     if table.limit(1).count() == 0:
         raise ValueError(f"no clean ping could be loaded from {path}")
     return table

@@ -90,6 +90,33 @@ def search_after_dropoff(
     )
 
 
+def waiting_curve(pings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Share of searches still without a hire after each length, per ring and time of day of their start.
+
+    A search ends unhired when the light is lost, a step is longer than ``gap_seconds`` or the trajectory ends. It still
+    counts as waiting up to then, so long searches that were cut off don't make waiting look shorter than it is.
+    """
+    starts = F.col("trip_end") == 1
+    breaks = ~F.coalesce(F.col("for_hire_light") == 1, F.lit(False)) | (F.col("time_diff_seconds") > gap_seconds)
+    events = with_next(pings.where(starts | breaks), ["local_s", "time_diff_seconds", "for_hire_light"])
+    last = pings.groupBy("_v").agg(F.max("local_s").alias("_last"))
+    hired = F.coalesce((F.col("next_for_hire_light") == 0) & (F.col("next_time_diff_seconds") <= gap_seconds), F.lit(False))
+    before = F.coalesce(F.col("next_local_s") - F.col("next_time_diff_seconds"), F.col("_last"))
+    until = F.when(hired, F.col("next_local_s")).otherwise(before)
+    found = events.where(starts).join(last, "_v").select("area_type", "time_of_day", (until - F.col("local_s")).cast("bigint").alias("seconds"), hired.alias("hired"))
+    lengths = found.groupBy("area_type", "time_of_day", "seconds").agg(F.count(F.lit(1)).alias("searches"), F.count_if("hired").alias("hires"))
+    group = Window.partitionBy("area_type", "time_of_day")
+    ranked = lengths.withColumn("at_risk", F.sum("searches").over(group.orderBy(F.desc("seconds")))).where("hires > 0")
+    vacant = F.product(1 - F.col("hires") / F.col("at_risk")).over(group.orderBy("seconds"))
+    return ranked.select("area_type", "time_of_day", "seconds", "at_risk", "hires", vacant.alias("still_vacant"))
+
+
+def hire_waiting_curve(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """How likely a vacant taxi is to be hired within a given time."""
+    columns = ("vehicle_id", *POINT, "local_s", "trip_end", "for_hire_light", "time_diff_seconds", "area_type", "time_of_day")
+    return waiting_curve(enriched(spark, path, profile, store=columns))
+
+
 def trip_od_matrix(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Completed trips between nearest provinces of their start and end: count, mean duration and distance."""
     trips = trips_table(spark, path, profile)

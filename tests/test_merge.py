@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from fleetscope.operators import clean as C
-from fleetscope.plans.audit import folder_batches, folder_merge_report, merge_folders
+from fleetscope.plans.audit import MergedPings, folder_batches, folder_merge_report, merge_folders
 from fleetscope.sources.feeds import raw_reports
 from fleetscope.streaming.ingest import merge_clean
 from oracle import assert_same_rows
@@ -41,6 +41,9 @@ def test_stored_table_ends_as_clean_pings_and_a_replay_changes_nothing(spark, sf
     table = merge_folders(raw)
     merged = [tuple(r) for r in table.read().select(*C.CLEAN_COLUMNS).collect()]
     assert_same_rows(merged, [tuple(r) for r in C.clean_pings(raw).collect()])
+    opened = MergedPings.open(spark, table.root)
+    assert (opened.current, opened.versions) == (table.current, table.versions)
+    table = opened
     batches = folder_batches(raw)
     folder = batches.agg(F.min("folder")).first()[0]
     batch = batches.where(F.col("folder") == folder)

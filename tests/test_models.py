@@ -32,7 +32,9 @@ def test_anomaly_scores_match_pandas(spark, sf001):
 def test_classifier_beats_chance_on_held_out_vehicles(spark, sf01):
     row = models.hired_classifier_evaluation(spark, sf01).first()
     assert row["test_rows"] > 0
-    assert row["auc"] > 0.55
+    assert row["accuracy"] > row["majority_accuracy"] + 0.1 and row["auc"] > 0.8
+    missing = models.hired_state_classifier(spark, sf01)
+    assert missing.count() == models.pilot_pings(spark, sf01).where("for_hire_light is null").count() > 0
 
 
 def test_forecast_lags_are_counts_of_earlier_hours(spark):
