@@ -288,3 +288,25 @@ def test_clashing_columns_stay(spark, texts):
         assert len(rows) == len(texts) and all(list(row) == names for row in rows)
     prints = docs.select("id", F.lit("x").alias("class"), "source", "row", F.repeat(F.lit("a"), F.lit(edits.SLOTS)).alias("print"))
     assert {row["class"] for row in edits.with_classes(prints, "id", "print").collect()} == {0}
+
+
+def test_mix_misses_by_less_than_any_document_left_out(spark):
+    rng = random.Random(12)
+    sources = [f"s{k % 23}" for k in range(300)]
+    found = mixing.mix(rows_of(spark, ["w " * rng.choice([3, 40, 41, 300, rng.randrange(1, 900)]) for _ in sources], sources), "id", "text", "source").collect()
+    for source in set(sources):
+        own = [row for row in found if row.source == source]
+        missing = own[0].target - sum(row["size"] * row.copies for row in own)
+        left_out = [row["size"] for row in own if row.copies == min(r.copies for r in own)]
+        assert -1e-6 <= missing < min(left_out) or missing < 1e-6
+
+
+def test_longer_documents_win_as_their_odds_say(spark):
+    docs = rows_of(spark, ["w " * (20 if k % 2 else 60) for k in range(1200)], ["a" if k % 4 < 2 else "b" for k in range(1200)])
+    won = Counter()
+    for seed in range(4):
+        for row in mixing.mix(docs, "id", "text", "source", share=1.2, seed=seed).where("source = 'b'").collect():
+            won[row["size"], row.copies] += 1
+    few = min(copies for _, copies in won)
+    odds = {size: won[size, few + 1] / won[size, few] for size in (20, 60)}
+    assert 2.2 < odds[60] / odds[20] < 4.1
