@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import heapq
+import math
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,9 @@ from fleetscope.plans.trips import POINT, TRIP_COLUMNS, trips_table
 from fleetscope.profile import DEFAULT_PROFILE, Profile
 from fleetscope.sources.storage import materialize, run_dir, write_table
 
+# Functions of this module that tasks call travel with the job, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def kept_points(x: np.ndarray, y: np.ndarray, most_km: float) -> np.ndarray:
     """Places of the points to keep so that no dropped one lies more than ``most_km`` from the line between its neighbours."""
@@ -57,11 +63,13 @@ def light_routes(pings: DataFrame, profile: Profile = DEFAULT_PROFILE, most_km:
     rows = inside.unionByName(trips).withColumn("opens", F.col("start") == here)
     rows = rows.repartition("_v", "start").sortWithinPartitions("_v", "start", *POINT)
     rows = rows.select("vehicle_id", *POINT, F.col("start.timestamp").alias("start_time"), "opens")
-    centre, radius = profile.centres[0], profile.earth_radius_km
+    radius = profile.earth_radius_km
+    # Plain numbers, as tasks can't load the profile's classes.
+    narrowed = math.cos(math.radians(profile.centres[0].lat))
 
     def thinned(table: pa.Table) -> pa.Table:
         north = radius * np.radians(table["lat"].to_numpy())
-        east = radius * np.radians(table["lon"].to_numpy()) * np.cos(np.radians(centre.lat))
+        east = radius * np.radians(table["lon"].to_numpy()) * narrowed
         bounds = [*np.flatnonzero(table["opens"].to_numpy(zero_copy_only=False)), table.num_rows]
         kept = [first + kept_points(east[first:last], north[first:last], most_km) for first, last in zip(bounds, bounds[1:], strict=False)]
         dropped = np.concatenate([np.diff(own, prepend=own[0] - 1) - 1 for own in kept])
