@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.llm.batches import pieces
-from fleetscope.llm.tokens import WordTokens
+from fleetscope.llm.tokens import process_words
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 2
@@ -85,7 +85,7 @@ def pack(docs: DataFrame, id_column: str, text_column: str, tokenizer_file: str,
     is read on the driver and travels with the job.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["tokens"] * with_tokens]
@@ -105,12 +105,10 @@ def pack(docs: DataFrame, id_column: str, text_column: str, tokenizer_file: str,
         return pa.record_batch(columns, names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, type_of_id = Packer(TaskContext.get().partitionId() << 40), None
+        packer, type_of_id, words = Packer(TaskContext.get().partitionId() << 40), None, None
         for batch in batches:
             for piece in pieces(batch, "text", 1 << 20):
-                # A worker process holds its copy of a broadcast value over many tasks, and so the words it has met.
-                held = shared.value
-                words = held.get("words") or held.setdefault("words", WordTokens(held["definition"]))
+                words = words or process_words(shared.value)
                 type_of_id = piece.schema.field("id").type
                 found = []
                 texts = [text or "" for text in piece.column("text").to_pylist()]

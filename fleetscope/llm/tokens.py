@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import sys
 from array import array
 from collections.abc import Iterable
 from itertools import chain, islice
+from types import SimpleNamespace
 
 import numpy as np
 import regex
@@ -105,6 +107,19 @@ class WordTokens:
         return np.split(ids, ends[:-1])
 
 
+def process_words(definition: str) -> WordTokens:
+    """The word store of this worker process, which later tasks and jobs find filled.
+
+    Functions that travel with a job have globals of their own in each task, so the store lies among the process's
+    modules. There is only one: another tokenizer file replaces it.
+    """
+    held = sys.modules.setdefault("fleetscope_word_store", SimpleNamespace(definition=None, words=None))
+    if held.definition != definition:
+        held.words = None
+        held.definition, held.words = definition, WordTokens(definition)
+    return held.words
+
+
 def split_pattern(definition: str) -> str:
     """The regular expression by which the tokenizer file splits text into words."""
     return next(step["pattern"]["Regex"] for step in json.loads(definition)["pretokenizers"] if step["type"] == "Split")
