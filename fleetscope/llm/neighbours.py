@@ -22,8 +22,8 @@ from fleetscope.llm.batches import bounded_sample
 TREES = 4
 #: Rows a leaf should hold, and sampled rows that a split needs at least.
 LEAF_ROWS, LEAST_SAMPLED = 512, 8
-#: Queries that meet a leaf's rows in one task at a time.
-QUERY_BLOCK = 20_000
+#: Queries, and rows of a leaf, that meet in one task at a time.
+QUERY_BLOCK, PART_ROWS = 20_000, 50_000
 
 
 @dataclass
@@ -34,6 +34,7 @@ class Forest:
     medians: np.ndarray  # (trees, nodes)
     depth: int
     opened: int = 0
+    fullest: float = 1.0  # share of the sample in the leaf that holds most
 
     @property
     def inner(self) -> int:
@@ -87,6 +88,7 @@ def grow(sample: np.ndarray, rows: int, k: int, recall: float, seed: int = 23) -
     forest = Forest(directions, medians, depth)
     every = TREES << depth
     filed, ranks = forest.leaves(sample), []
+    forest.fullest = np.bincount(filed.ravel()).max() / len(sample)
     for at in rng.permutation(len(sample))[:200]:
         likeness = sample @ sample[at]
         likeness[at] = -2
@@ -116,13 +118,15 @@ def nearest(
     k: int = 5,
     recall: float = 0.97,
     sample_rows: int = 20_000,
+    part_rows: int = PART_ROWS,
 ) -> DataFrame:
     """Columns (query_id, rank, id, score): the ``k`` nearest found of each row for which ``is_query`` holds.
 
     All rows but the query's own are candidates; score is the cosine in double precision, ties go to the smaller id.
     Vectors that are null, zero, or hold null or non-finite components take no part, nor do those of another length than
     the first sampled one. Of equal vectors only the k + 1 smallest ids can ever be returned, so only they are filed. At
-    most ``sample_rows`` vectors reach the driver. Other columns are ignored.
+    most ``sample_rows`` vectors reach the driver. The sample bounds the number of leaves, so leaves grow with the table;
+    each is searched in parts of about ``part_rows`` rows. Other columns are ignored.
     """
     spark = vectors.sparkSession
     rows = vectors.where(F.col(id_column).isNotNull() & usable(F.col(vector_column))).select(
@@ -135,8 +139,9 @@ def nearest(
     rows = rows.where(F.size("vector") == size)
     same = sample.filter(pa.compute.equal(pa.compute.list_value_length(sample), size))
     total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
-    shared = spark.sparkContext.broadcast(cloudpickle.dumps(grow(unit(matrix(same)), total, k, recall)))
-    blocks = -(-asking // QUERY_BLOCK) or 1
+    grown = grow(unit(matrix(same)), total, k, recall)
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(grown))
+    blocks, parts = -(-asking // QUERY_BLOCK) or 1, int(np.ceil(grown.fullest * total / part_rows))
 
     def visits(search: bool):
         def run(batches):
@@ -175,10 +180,13 @@ def nearest(
 
     copies = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     filed = rows.select("id", "vector").withColumn("copy", copies).where(F.col("copy") <= k + 1).drop("copy").mapInArrow(visits(False), "leaf long, id long, vector array<double>")
+    filed = filed.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
     filed = filed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     asked = rows.where("asks").select("id", "vector").repartition("id").mapInArrow(visits(True), "leaf long, id long, vector array<double>")
     asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    met = filed.groupBy("leaf", "block").cogroup(asked.groupBy("leaf", "block")).applyInArrow(rank, "query_id long, id long, score double")
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    keys = ["leaf", "part", "block"]
+    met = filed.groupBy(keys).cogroup(asked.groupBy(keys)).applyInArrow(rank, "query_id long, id long, score double")
     once = met.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     order = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return once.withColumn("rank", order).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -35,7 +35,7 @@ BLOCK = 1 << 17
 POSITION = np.uint64(BLOCK * 2 - 1)
 #: Not a byte of UTF-8, so padding never equals text.
 PADDING = 0xFF
-#: Stretches around one anchor that a single task merges; beyond, strings are counted by their hashes instead.
+#: Stretches around one anchor that a single task merges; beyond, their strings are spread over tasks and counted.
 CROWD = 20_000
 BASE = 0x9E3779B97F4A7C15
 
@@ -184,13 +184,19 @@ def merged_ranges(stretches: DataFrame) -> DataFrame:
 
 
 def counted_ranges(stretches: DataFrame) -> DataFrame:
-    """The same as ``merged_ranges`` for anchors with any number of stretches: strings are counted by their hashes."""
+    """The same as ``merged_ranges`` for anchors with any number of stretches, whose strings are counted.
+
+    Hashes only choose the strings that may occur twice, so that few travel whole; their bytes decide.
+    """
     each = F.expr(f"transform(sequence(0, cast(place & 255 as int)), i -> xxhash64(gram, substring(bytes, i + 1, {LENGTH})))")
-    strings = stretches.select("id", "place", "n", F.posexplode(each).alias("at", "hash"))
-    twice = strings.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
+    hashes = stretches.select("id", "place", F.posexplode(each).alias("at", "hash"))
+    alike = hashes.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash")
+    places = hashes.join(alike, "hash").groupBy("id", "place").agg(F.collect_set("at").alias("places"))
+    strings = stretches.join(places, ["id", "place"]).select("id", "place", "n", "bytes", F.explode("places").alias("at"))
+    strings = strings.select("id", "place", "n", "at", F.expr(f"substring(bytes, at + 1, {LENGTH})").alias("string"))
+    twice = strings.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string")
     start = F.shiftright("place", 16) + F.col("at")
-    hits = strings.where("n = 1").join(twice, "hash")
-    return hits.select("id", start.alias("start"), (start + LENGTH).alias("stop"))
+    return strings.where("n = 1").join(twice, "string").select("id", start.alias("start"), (start + LENGTH).alias("stop"))
 
 
 def cut_stretches(texts: DataFrame, crowded: bool) -> DataFrame:
@@ -246,7 +252,9 @@ def with_repeats(docs: DataFrame, id_column: str, text_column: str, crowd: int =
     own_id = F.col("row")[id_column]
     joined = kept.join(wanted.hint("shuffle_hash"), own_id == F.col("_key"), "left")
     asking = joined.select(own_id.alias("id"), F.col("row")[text_column].alias("text"), "asked")
-    ranges = merged_ranges(cut_stretches(asking, crowded=False)).union(counted_ranges(cut_stretches(asking, crowded=True)))
+    ranges = merged_ranges(cut_stretches(asking, crowded=False))
+    if not found.where(F.col("kinds") > crowd).isEmpty():
+        ranges = ranges.union(counted_ranges(materialize(spark, cut_stretches(asking, crowded=True), "crowded-stretches")))
     more = ranges.groupBy(F.col("id").alias("_own")).agg(F.collect_list(F.struct("start", "stop")).alias("more"))
     whole = joined.join(more.hint("shuffle_hash"), own_id == F.col("_own"), "left")
     none = F.array().cast("array<struct<start:bigint,stop:bigint>>")

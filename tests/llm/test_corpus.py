@@ -141,14 +141,15 @@ def test_mix_reaches_targets(spark):
         assert abs(taken[s] - target[s]) <= 25
 
 
-def test_neighbours_are_found(spark):
+@pytest.mark.parametrize("part_rows", [neighbours.PART_ROWS, 100])
+def test_neighbours_are_found(spark, part_rows):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 16)).round(3)
     vectors[100:160] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(3000, None), (3001, [0.0] * 16), (3002, [None] + [1.0] * 15), (3003, [float("nan")] * 16), (3050, [float("inf")] * 16)]
     df = spark.createDataFrame(rows + odd, "id long, v array<double>")
-    found = neighbours.nearest(df, "id", "v", F.col("id") % 50 == 0).collect()
+    found = neighbours.nearest(df, "id", "v", F.col("id") % 50 == 0, part_rows=part_rows).collect()
     unit, hits = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 0
     for i in range(0, 3000, 50):
         own = sorted((row for row in found if row.query_id == i), key=lambda row: row["rank"])
