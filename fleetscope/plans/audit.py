@@ -248,25 +248,21 @@ QUARANTINE_COLUMNS = ("source", "file_id", "date", "vehicle_id", "timestamp_text
 def quarantine_frame(raw: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Every raw row that is not a metro ping, with the first cleaning rule it failed.
 
-    One exchange: rows are laid out by (vehicle, slice) and the deduplication rank is computed only among rows that
-    pass the first four rules (the pass flag is part of the window key).
+    Rows that fail one of the first four rules get their reason where they are read. Only the others are laid out by
+    (vehicle, slice) to find the copies among them.
     """
-    rules = C.rule_columns(profile)
-    df = C.with_local_time(raw, profile).withColumns(rules)
-    df = df.withColumn(
-        "_pass", F.col("valid_folder") & F.col("valid_time") & F.col("gps_fix") & F.col("in_country")
-    )
-    df = C.repair_values(df, profile)
-    ranked = C.with_duplicate_rank(C.with_layout(df, profile, counted=raw), "_pass")
-    reason = (
+    judged = C.with_local_time(raw, profile).withColumns(C.rule_columns(profile))
+    failed = (
         F.when(~F.col("valid_folder"), "bad_folder")
         .when(~F.col("valid_time"), "bad_time")
         .when(~F.col("gps_fix"), "no_fix")
         .when(~F.col("in_country"), "outside_country")
-        .when(F.col("_dup_rank") > 1, "duplicate")
-        .when(~F.col("in_metro"), "outside_metro")
     )
-    return ranked.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    ranked = C.with_duplicate_rank(C.with_layout(C.filtered_reports(raw, profile), profile, counted=raw))
+    outside = ~C.rule_columns(profile)["in_metro"]
+    surplus = F.when(F.col("_dup_rank") > 1, "duplicate").when(outside, "outside_metro")
+    found = [rows.withColumn("reason", reason).select(*QUARANTINE_COLUMNS) for rows, reason in ((judged, failed), (ranked, surplus))]
+    return found[0].union(found[1]).where(F.col("reason").isNotNull())
 
 
 def quarantine_bad_pings(spark: SparkSession, path: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
