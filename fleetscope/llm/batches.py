@@ -34,6 +34,19 @@ def pieces(batch: pa.RecordBatch, column: str, size: int = PIECE_BYTES) -> Itera
         start = end
 
 
+def lean(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``task`` for ``mapInArrow``, with the memory that Arrow keeps after use given back to the system at its end.
+
+    Idle workers stay beside their executor while later steps run, so what they hold counts against its memory.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def map_text(
     df: DataFrame, column: str, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
@@ -44,7 +57,7 @@ def map_text(
             for piece in pieces(batch, column):
                 yield step(piece)
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(lean(run), schema)
 
 
 def bounded_sample(df: DataFrame, id_column: str, rows: int) -> DataFrame:

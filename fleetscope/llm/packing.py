@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.batches import pieces
+from fleetscope.llm.batches import lean, pieces
 from fleetscope.llm.tokens import process_words
 
 CAPACITY = 4096
@@ -121,4 +121,4 @@ def pack(docs: DataFrame, id_column: str, text_column: str, tokenizer_file: str,
             yield batch_of(rest, type_of_id)
 
     schema = f"id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return rows.mapInArrow(run, schema + ", tokens array<int>" * with_tokens)
+    return rows.mapInArrow(lean(run), schema + ", tokens array<int>" * with_tokens)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetscope.llm.batches import flat_text, map_text
+from fleetscope.llm.batches import flat_text, lean, map_text
 from fleetscope.sources.storage import materialize
 
 LENGTH = 200
@@ -180,7 +180,7 @@ def merged_ranges(stretches: DataFrame) -> DataFrame:
         if waiting:
             yield solve(pa.Table.from_batches(waiting))
 
-    return stretches.repartition("gram").sortWithinPartitions("gram").mapInArrow(run, f"id {id_type}, start long, stop long")
+    return stretches.repartition("gram").sortWithinPartitions("gram").mapInArrow(lean(run), f"id {id_type}, start long, stop long")
 
 
 def counted_ranges(stretches: DataFrame) -> DataFrame:
