@@ -59,3 +59,10 @@ def test_processed_table_views(spark, sf001):
     assert [(r.null_rows, r.bad_rows) for r in broken] == [(0, rows)] * 3 + [(rows, 0)]
     ordered = stored.vehicle_ordered_table(spark, sf001).collect()
     assert sum(r.pings for r in ordered) == rows and all(r.in_order and r.files == 1 for r in ordered)
+
+
+def test_rows_are_put_in_order_before_they_get_wide(spark, sf001, monkeypatch):
+    moved, order = [], stored.ordered_by_vehicle
+    monkeypatch.setattr(stored, "ordered_by_vehicle", lambda table, **more: moved.extend(table.columns) or order(table, **more))
+    assert stored.vehicle_ordered_table(spark, sf001).count()
+    assert "vehicle_id" in moved and not [name for name in moved if name.startswith(("distance_from_", "distance_to_"))]
