@@ -140,3 +140,16 @@ def test_waiting_times_match_a_walk_along_each_trajectory(spark, sf001, trajecto
             left *= 1 - hires / at_risk
             expected[(*group, seconds)] = (at_risk, hires, pytest.approx(left, abs=1e-12))
     assert {tuple(row[:3]): tuple(row[3:]) for row in trips.hire_waiting_curve(spark, sf001).collect()} == expected and expected
+
+
+def test_vehicles_that_only_pass_each_other_are_not_followed(spark, monkeypatch):
+    start, rows, kept = datetime(2024, 3, 1, 8), [], {}
+    # Made-up drives: a and b stay together, c comes the other way and meets both for a minute.
+    for k in range(21):
+        at = start + timedelta(minutes=k)
+        rows += [("a", at, 13.7 + k * 0.005, 100.5), ("b", at, 13.7004 + k * 0.005, 100.5), ("c", at, 13.8 - k * 0.005, 100.5)]
+    store = nearby.materialize
+    monkeypatch.setattr(nearby, "materialize", lambda spark, df, job: kept.setdefault(job, store(spark, df, job)))
+    found = nearby.joint_runs(spark.createDataFrame(rows, "vehicle_id string, minute timestamp_ntz, lat double, lon double"))
+    assert [(r.vehicle_a, r.vehicle_b, r.minutes) for r in found.collect()] == [("a", "b", 21)]
+    assert [tuple(r) for r in kept["vehicle-pairs"].collect()] == [("a", "b")]
