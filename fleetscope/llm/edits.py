@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
-from fleetscope.llm.components import connected_components
+from fleetscope.operators.components import connected_components
 from fleetscope.sources.storage import materialize
 
 SLOTS = 256

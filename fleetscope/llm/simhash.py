@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.llm.batches import flat_text, map_text
-from fleetscope.llm.components import connected_components
+from fleetscope.operators.components import connected_components
 from fleetscope.sources.storage import materialize
 
 SEED = 42

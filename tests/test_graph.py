@@ -56,3 +56,10 @@ def test_stop_clusters_are_connected_components(spark, sf001):
         components.append(comp)
     got = graph.stop_clusters(spark, sf001).collect()
     assert sorted(r["cells"] for r in got) == sorted(len(c) for c in components)
+
+
+def test_a_long_chain_of_cells_is_one_cluster(spark):
+    chain = [(k, k % 2, 1000 + k) for k in range(400)]
+    cells = spark.createDataFrame([*chain, (900, 0, 5)], "ci bigint, cj bigint, label bigint")
+    got = {(r["ci"], r["cj"]): r["label"] for r in graph.touching_cells(cells).collect()}
+    assert got == {**{(i, j): 1000 for i, j, _ in chain}, (900, 0): 5}
