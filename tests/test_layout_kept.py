@@ -36,3 +36,15 @@ def row_shuffles(df) -> list[str]:
 def test_no_second_shuffle_of_the_rows(spark, sf001, job):
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
     assert row_shuffles(job(spark, sf001)) == []
+
+
+def test_wide_rows_are_made_by_code_short_enough_to_compile(spark, sf001, capsys):
+    table = processed_table(spark, sf001)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        table.select("*").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM only interprets methods of more than 8000 bytes, which makes every row slow.
+    assert 0 < max(sizes) <= 8000
