@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from fleetscope.operators import clean
 from fleetscope.plans import processed, stages, trips
 from fleetscope.sources.feeds import raw_reports
 
@@ -48,3 +49,11 @@ def test_wide_rows_are_made_by_code_short_enough_to_compile(spark, sf001, capsys
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     # The JVM only interprets methods of more than 8000 bytes, which makes every row slow.
     assert 0 < max(sizes) <= 8000
+
+
+def test_metro_pings_are_shuffled_once_to_be_stored(spark, sf001, monkeypatch):
+    stored, store = [], clean.laid_out
+    monkeypatch.setattr(clean, "laid_out", lambda *args, **more: stored.append(more) or store(*args, **more))
+    table = clean.stored_metro(raw_reports(spark, sf001))
+    assert stored == [{"placed": True}]
+    assert len(table.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
