@@ -47,6 +47,17 @@ def lean(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -
     return run
 
 
+def by_piece(step: Callable[..., pa.Array], text: pa.Array, *others: pa.Array) -> pa.Array:
+    """``step`` over bounded slices of the columns, its results as one array.
+
+    So the objects made for single texts never add up to a whole batch. As with :func:`lean`, unused memory is given back.
+    """
+    batch = pa.record_batch([text, *others], [str(k) for k in range(1 + len(others))])
+    found = [step(*piece.columns) for piece in pieces(batch, "0")] or [step(text, *others)]
+    pa.default_memory_pool().release_unused()
+    return pa.concat_arrays(found)
+
+
 def map_text(
     df: DataFrame, column: str, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:

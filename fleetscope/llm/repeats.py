@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetscope.llm.batches import flat_text, lean, map_text
+from fleetscope.llm.batches import by_piece, flat_text, lean, map_text
 from fleetscope.sources.storage import materialize
 
 LENGTH = 200
@@ -304,10 +304,10 @@ def outside(text: pa.Array, repeats: pa.Array, whole_characters: bool) -> list[b
 @F.arrow_udf(T.BinaryType())
 def kept_bytes(text: pa.Array, repeats: pa.Array) -> pa.Array:
     """What stays of each text, byte by byte; a cut may fall inside a character."""
-    return pa.array(outside(text, repeats, whole_characters=False), pa.binary())
+    return by_piece(lambda *own: pa.array(outside(*own, whole_characters=False), pa.binary()), text, repeats)
 
 
 @F.arrow_udf(T.StringType())
 def kept_text(text: pa.Array, repeats: pa.Array) -> pa.Array:
     """What stays of each text, where characters that are not wholly repeated stay whole."""
-    return pa.array([own.decode() for own in outside(text, repeats, whole_characters=True)], pa.string())
+    return by_piece(lambda *own: pa.array([one.decode() for one in outside(*own, whole_characters=True)], pa.string()), text, repeats)

@@ -174,6 +174,8 @@ def scorer(spark: SparkSession, machine: FactorizationMachine | None) -> Callabl
             starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
             features = np.fromiter((one for own in found for one in own), np.int64, int(sizes.sum()))
             out.append(1 / (1 + np.exp(-np.clip(loaded[0].raw(features, starts, sizes).astype(np.float64), -30, 30))))
+        # Idle workers stay beside their executor, so they hold no more than they need.
+        pa.default_memory_pool().release_unused()
         return pa.array(np.concatenate(out) if out else [], pa.float64())
 
     return chance

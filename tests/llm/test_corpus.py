@@ -311,3 +311,17 @@ def test_longer_documents_win_as_their_odds_say(spark):
     few = min(copies for _, copies in won)
     odds = {size: won[size, few + 1] / won[size, few] for size in (20, 60)}
     assert 2.2 < odds[60] / odds[20] < 4.1
+
+
+def test_kept_texts_are_made_in_bounded_pieces(monkeypatch):
+    import pyarrow as pa
+
+    from fleetscope.llm import batches
+
+    seen, outside = [], repeats.outside
+    monkeypatch.setattr(repeats, "outside", lambda text, *own, **more: seen.append(len(text)) or outside(text, *own, **more))
+    texts = pa.array(["ab" * (batches.PIECE_BYTES // 8), None] * 9)
+    spans = pa.array([[{"start": 1, "stop": size - 1}] if size else [] for size in [batches.PIECE_BYTES // 4, 0] * 9])
+    assert repeats.kept_text.func(texts, spans).to_pylist() == ["ab", ""] * 9
+    assert repeats.kept_bytes.func(texts, spans).to_pylist() == [b"ab", b""] * 9
+    assert sum(seen) == 2 * len(texts) and max(seen) < len(texts)
